@@ -23,18 +23,19 @@ KEY_ORDER = ("offset", "partition")
 ID_ORDER = ("timestamp", "partition", "offset")
 
 
-def latest_by_key(decoded: DataFrame, value_cols: list[str], key: str = "key") -> DataFrame:
+def latest_by_key(decoded: DataFrame, value_cols: list[str], key: str = "key", keep_deleted: bool = False) -> DataFrame:
     """Live rows of a table by record key, with the deciding record's position.
 
     ``decoded`` comes from a decoder (``kind`` column); bad records are
-    ignored and a tombstone removes its key.
+    ignored and a tombstone removes its key. With ``keep_deleted`` removed
+    keys stay with ``kind`` = 'tombstone', as a change feed needs.
     """
     rows = decoded.where(F.col(key).isNotNull() & (F.col("kind") != "bad"))
     latest = (rows.groupBy(key)
               .agg(F.max_by(F.struct("kind", *value_cols, "partition", "offset"),
                             F.struct(*KEY_ORDER)).alias("_last")))
-    return (latest.where(F.col("_last.kind") == "upsert")
-            .select(key, *[F.col(f"_last.{c}").alias(c) for c in value_cols + ["partition", "offset"]]))
+    out = latest.select(key, *[F.col(f"_last.{c}").alias(c) for c in ["kind", *value_cols, "partition", "offset"]])
+    return out if keep_deleted else out.where(F.col("kind") == "upsert").drop("kind")
 
 
 def with_payload_id(decoded: DataFrame, id_col: str) -> DataFrame:

@@ -27,12 +27,18 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
-def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a topic folder; new files become new micro-batches."""
+def read_topic_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a topic folder; each new file joins a later micro-batch.
+
+    ``file_glob`` picks the topic's files when several topics share a folder.
+    """
     reader = spark.readStream.schema(ENVELOPE)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def read_kafka(spark: SparkSession, servers: str, topics: str, stream: bool = True, **options: str) -> DataFrame:
