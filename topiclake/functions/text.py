@@ -14,7 +14,10 @@ NON_WORD = r"[^A-Za-z0-9_]+"
 # A Unicode word: letters, marks, numbers and underscore, by general category.
 UNICODE_WORD = r"[\p{L}\p{M}\p{N}_]+"
 
-_EMPTY = F.array().cast("array<string>")
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def default_tokens(text: Column) -> Column:
@@ -29,9 +32,9 @@ def default_tokens(text: Column) -> Column:
     low = F.lower(text)
     words = F.array_remove(F.split(low, NON_WORD, -1), "")
     leading_separator = F.regexp_like(low, F.lit("^" + NON_WORD))
-    return (F.when(text.isNull(), _EMPTY)
+    return (F.when(text.isNull(), _empty())
             .when(text == "", F.array(F.lit("")))
-            .when(F.size(words) == 0, _EMPTY)
+            .when(F.size(words) == 0, _empty())
             .when(leading_separator, F.concat(F.array(F.lit("")), words))
             .otherwise(words))
 
@@ -43,15 +46,15 @@ def space_tokens(text: Column) -> Column:
     text of spaces only gives none. Tabs and newlines stay inside tokens.
     """
     trimmed = F.rtrim(text)  # Spark trims only U+0020 here
-    return (F.when(text.isNull(), _EMPTY)
+    return (F.when(text.isNull(), _empty())
             .when(text == "", F.array(F.lit("")))
-            .when(trimmed == "", _EMPTY)
+            .when(trimmed == "", _empty())
             .otherwise(F.split(trimmed, " ", -1)))
 
 
 def unicode_tokens(text: Column) -> Column:
     """Maximal runs of letters, marks, numbers and underscore, case and form kept."""
-    return F.when(text.isNull(), _EMPTY).otherwise(
+    return F.when(text.isNull(), _empty()).otherwise(
         F.regexp_extract_all(text, F.lit(UNICODE_WORD), 0))
 
 
