@@ -25,37 +25,42 @@ def parse_value(df: DataFrame, value: str = "value", keep: list[str] | None = No
     """
     keep = keep if keep is not None else [c for c in df.columns]
     text = F.col(value).cast("string")
+    trimmed = F.btrim(text, F.lit(" \t\n\r"))
     staged = df.select(
         *keep,
         F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("_v"),
-        # The parser stops after the first value; text ending in anything but
-        # the closing brace and JSON whitespace carries trailing content.
-        F.regexp_like(text, F.lit(r"\}[ \t\n\r]*\z")).alias("_closed"),
+        # A JSON value starting with a brace is an object. The parser stops
+        # after the first value, so text must also end with the closing brace.
+        trimmed.startswith("{").alias("_object"),
+        trimmed.endswith("}").alias("_closed"),
         (F.octet_length(F.col(value)) == 0).alias("_empty"),
         F.col(value).isNull().alias("_null"),
     )
-    shaped = staged.select("*", F.schema_of_variant("_v").startswith("OBJECT").alias("_object"))
     reason = (F.when(F.col("_null"), F.lit(None).cast("string"))
               .when(F.col("_empty"), F.lit("empty"))
               .when(F.col("_v").isNull(), F.lit("malformed"))
               .when(~F.col("_object"), F.lit("not_object"))
               .when(~F.col("_closed"), F.lit("malformed")))
-    return shaped.select(*keep, "_null", F.when(reason.isNull(), F.col("_v")).alias("_v"), reason.alias("_reason"))
+    return staged.select(*keep, "_null", F.when(reason.isNull(), F.col("_v")).alias("_v"), reason.alias("_reason"))
 
 
 def extract_fields(df: DataFrame, strings: list[str], ints: list[str]) -> DataFrame:
-    """Add, per field, ``<f>__t`` (JSON type, null if absent) and raw values.
+    """Add, per field, ``<f>__t`` (JSON type, null if absent) and its value.
 
-    String fields get ``<f>__s``; integer fields get ``<f>__s`` (text form)
-    and ``<f>__l`` (number form).
+    String fields get ``<f>__s``. Integer fields get ``<f>__n``: the number
+    when the field is a JSON integer or a digit string, else null.
     """
     cols = []
     for f in strings + ints:
         cols.append(F.schema_of_variant(F.variant_get("_v", f"$.{f}", "variant")).alias(f"{f}__t"))
+    for f in strings:
         cols.append(F.try_variant_get("_v", f"$.{f}", "string").alias(f"{f}__s"))
     for f in ints:
+        cols.append(F.try_variant_get("_v", f"$.{f}", "string").alias(f"{f}__s"))
         cols.append(F.try_variant_get("_v", f"$.{f}", "bigint").alias(f"{f}__l"))
-    return df.select("*", *cols)
+    raw = df.select("*", *cols)
+    nums = [_int_value(f).alias(f"{f}__n") for f in ints]
+    return raw.select(*[c for c in raw.columns if not c.endswith("__l")], *nums)
 
 
 def string_ok(f: str) -> Column:
@@ -69,22 +74,23 @@ def int_present(f: str) -> Column:
     return t.isNotNull() & (t != "VOID")
 
 
-def int_value(f: str) -> Column:
+def _int_value(f: str) -> Column:
     """The field as a 64-bit number when it is a JSON integer or a digit string."""
     t, s = F.col(f"{f}__t"), F.col(f"{f}__s")
     digits = F.regexp_like(s, F.lit(r"\A[0-9]+\z"))
-    stripped = F.regexp_replace(s, r"\A0+(?=[0-9])", "")
-    # over-long digit strings are out of range rather than wrapped
-    from_text = F.when(F.length(stripped) <= 18, stripped.try_cast("bigint")).otherwise(F.lit(1 << 62))
+    # leading zeros do not count; over-long digit strings are out of range rather than wrapped
+    stripped = F.ltrim(s, F.lit("0"))
+    from_text = F.when(F.length(stripped) <= 18, F.coalesce(stripped.try_cast("bigint"), F.lit(0))).otherwise(
+        F.lit(1 << 62))
     return F.when(t == "BIGINT", F.col(f"{f}__l")).when((t == "STRING") & digits, from_text)
 
 
 def int_ok(f: str) -> Column:
     """Absent, null, or an integer (JSON number or digit string) in 32-bit range."""
-    n = int_value(f)
-    return ~int_present(f) | (n.isNotNull() & n.between(INT32_MIN, INT32_MAX))
+    n = F.col(f"{f}__n")
+    return ~int_present(f) | F.coalesce(n.between(INT32_MIN, INT32_MAX), F.lit(False))
 
 
 def int_result(f: str) -> Column:
-    n = int_value(f)
+    n = F.col(f"{f}__n")
     return F.when(n.between(INT32_MIN, INT32_MAX), n.cast("int"))

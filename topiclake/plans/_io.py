@@ -37,6 +37,12 @@ def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_lines(df: DataFrame, line_col: str, path: str) -> None:
-    """Write one text line per row (a newline inside a line stays inside it)."""
-    df.select(line_col).write.mode("overwrite").text(path)
+def write_lines(spark: SparkSession, df: DataFrame, line_col: str, path: str) -> DataFrame:
+    """Write one text line per row to ``path`` and return the rows.
+
+    The rows are computed once: they are stored as a table beside the text
+    sink, which is written from that table, and the table is returned.
+    """
+    table = write_table(spark, df, path + "-table")
+    table.select(line_col).write.mode("overwrite").text(path)
+    return table

@@ -9,15 +9,15 @@ from topiclake.operators import bills as B
 from topiclake.operators.decode import decode_orders, decode_persons
 from topiclake.operators.tables import ID_ORDER, live_orders, live_persons, with_payload_id
 from topiclake.plans._io import output_dir, topic, write_lines, write_table
-from topiclake.sources.topics import one_per_position
+from topiclake.sources.topics import one_per_position, spread
 
 
 def persons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live_persons(decode_persons(topic(spark, tables_dir, "person")))
+    return live_persons(decode_persons(spread(topic(spark, tables_dir, "person"))))
 
 
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live_orders(decode_orders(topic(spark, tables_dir, "command")))
+    return live_orders(decode_orders(spread(topic(spark, tables_dir, "command"))))
 
 
 def bills(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,8 +44,7 @@ def render_bill_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current bill as one JSON line without order owner ids, written to a text sink."""
     b = B.build_bills(persons(spark, tables_dir), orders(spark, tables_dir))
     lines = B.bill_json(b, with_owner=False).select("person_id", F.col("value").alias("line"))
-    write_lines(lines, "line", output_dir(spark, "bill-lines", tables_dir) + "/lines")
-    return lines
+    return write_lines(spark, lines, "line", output_dir(spark, "bill-lines", tables_dir) + "/lines")
 
 
 def person_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,8 +36,7 @@ def render_word_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Console lines of the words topic: 'word (count)', written to a text sink."""
     counts = W.count_words(_records(spark, tables_dir))
     lines = counts.select("word", F.format_string("%s (%s)", "word", "count").alias("line"))
-    write_lines(lines, "line", output_dir(spark, "word-lines", tables_dir) + "/lines")
-    return lines
+    return write_lines(spark, lines, "line", output_dir(spark, "word-lines", tables_dir) + "/lines")
 
 
 def word_count_space(spark: SparkSession, tables_dir: str) -> DataFrame:

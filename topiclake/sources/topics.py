@@ -66,6 +66,22 @@ def one_per_position(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(*keep).dropDuplicates(key)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch read over all cores when its files give fewer splits than that.
+
+    A small table stored as one Parquet row group is read by one task, and
+    the per-row decoding that follows would run in that task alone. A large
+    input already has more splits than cores and is left as it is, so this
+    adds no shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def utf8_text(col: Column) -> Column:
     """Bytes decoded as UTF-8, each maximal invalid byte subsequence becoming U+FFFD."""
     return F.make_valid_utf8(col.cast("string"))
