@@ -28,15 +28,15 @@ def default_tokens(text: Column) -> Column:
     no word character gives none, and otherwise a leading empty token (text
     starting with a separator) is kept while other empty tokens are dropped.
     Null text gives no tokens.
+
+    The expression has no conditional branches, so Spark evaluates the split
+    once per row even though its result is used twice.
     """
     low = F.lower(text)
     words = F.array_remove(F.split(low, NON_WORD, -1), "")
-    leading_separator = F.regexp_like(low, F.lit("^" + NON_WORD))
-    return (F.when(text.isNull(), _empty())
-            .when(text == "", F.array(F.lit("")))
-            .when(F.size(words) == 0, _empty())
-            .when(leading_separator, F.concat(F.array(F.lit("")), words))
-            .otherwise(words))
+    starts_with_separator = F.regexp_like(low, F.lit("^" + NON_WORD)).cast("int")
+    leading = F.greatest((low == "").cast("int"), F.least(F.size(words), F.lit(1)) * starts_with_separator)
+    return F.coalesce(F.concat(F.array_repeat(F.lit(""), leading), words), _empty())
 
 
 def space_tokens(text: Column) -> Column:

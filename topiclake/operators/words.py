@@ -35,13 +35,27 @@ def text_records(topic: DataFrame, *extra: str) -> DataFrame:
 def tokenize(records: DataFrame, tokenizer: Tokenizer = default_tokens, keep: tuple[str, ...] = ("partition", "offset"),
              token: str = "token") -> DataFrame:
     """One row per token with its 0-based position ``pos`` in the record."""
-    return records.select(*keep, F.posexplode(tokenizer(F.col("text"))).alias("pos", token))
+    tokens = records.select(*keep, tokenizer(F.col("text")).alias("tokens"))
+    out = tokens.select(*keep, F.posexplode_outer("tokens").alias("pos", token))
+    return out.where(F.col("pos").isNotNull())
+
+
+def words_of(records: DataFrame, tokenizer: Tokenizer, by: tuple[str, ...] = (), col: str = "text") -> DataFrame:
+    """One row per token (column ``word``), keeping the ``by`` columns.
+
+    Tokens are computed in a projection and then exploded with the outer
+    form: a plain explode makes Spark infer a non-empty filter on the token
+    array and push it below the projection, which would tokenize every
+    record twice. Tokens are never null, so dropping null words afterwards
+    only removes the placeholder rows of records without tokens.
+    """
+    tokens = records.select(*by, tokenizer(F.col(col)).alias("tokens"))
+    return tokens.select(*by, F.explode_outer("tokens").alias("word")).where(F.col("word").isNotNull())
 
 
 def count_words(records: DataFrame, tokenizer: Tokenizer = default_tokens, by: tuple[str, ...] = ()) -> DataFrame:
     """word, count over all records (optionally per extra grouping columns)."""
-    words = records.select(*by, F.explode(tokenizer(F.col("text"))).alias("word"))
-    return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count"))
+    return words_of(records, tokenizer, by).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def merge_counts(saved: DataFrame, pending: DataFrame) -> DataFrame:
@@ -69,8 +83,7 @@ def running_counts(records: DataFrame, tokenizer: Tokenizer = default_tokens, bu
     is numbered on its own and shifted by the occurrences of the word in
     earlier buckets, which come from a small per-(word, bucket) count table.
     """
-    occ = records.select("partition", "offset", "timestamp",
-                         F.posexplode(tokenizer(F.col("text"))).alias("pos", "word"))
+    occ = tokenize(records, tokenizer, keep=("partition", "offset", "timestamp"), token="word")
     occ = occ.withColumn("bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)))
     per_bucket = occ.groupBy("word", "bucket").agg(F.count(F.lit(1)).alias("n"))
     before = per_bucket.select(
@@ -86,7 +99,7 @@ def hourly_totals(records: DataFrame, tokenizer: Tokenizer = default_tokens) ->
     """hour, word, count: each word's all-time total at the end of every UTC hour it occurs in."""
     hour_us = 3_600_000_000
     hour = F.timestamp_micros(F.floor(F.unix_micros("timestamp") / F.lit(hour_us)) * F.lit(hour_us))
-    words = records.select(hour.alias("hour"), F.explode(tokenizer(F.col("text"))).alias("word"))
+    words = words_of(records.select(hour.alias("hour"), "text"), tokenizer, by=("hour",))
     per_hour = words.groupBy("word", "hour").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("word").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_hour.select("hour", "word", F.sum("n").over(w).alias("count"))
@@ -146,7 +159,7 @@ def heavy_hitters(records: DataFrame, share: float = 0.005, k: int = 999) -> Dat
     1/(share - 1/(k+1)) of them, a bound that does not grow with the data) are
     broadcast and counted exactly in a second pass.
     """
-    words = records.select(F.explode(default_tokens(F.col("text"))).alias("word"))
+    words = words_of(records, default_tokens)
     summaries = words.mapInPandas(_frequent_items(k), "word string, count long")
     merged = summaries.groupBy("word").agg(F.sum("count").alias("est"))
     total = merged.where(F.col("word").isNull()).select(F.col("est").alias("n"))

@@ -61,7 +61,8 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """topic, field, records: how many JSON-object records carry each top-level field."""
     rec = one_per_position(topics(spark, tables_dir, JSON_TOPICS), "value")
-    return (decode.json_fields(rec).select("topic", F.explode("fields").alias("field"))
+    fields = decode.json_fields(rec).select("topic", F.explode_outer("fields").alias("field"))
+    return (fields.where(F.col("field").isNotNull())
             .groupBy("topic", "field").agg(F.count(F.lit(1)).alias("records")))
 
 

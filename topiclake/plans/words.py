@@ -83,13 +83,13 @@ def token_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    words = _records(spark, tables_dir).select(F.explode(default_tokens(F.col("text"))).alias("word"))
+    words = W.words_of(_records(spark, tables_dir), default_tokens)
     return W.distinct_estimate(words, lg_k=16)
 
 
 def approx_distinct_words_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     rec = _records(spark, tables_dir, "key").where(F.col("key").isNotNull())
-    words = rec.select("key", F.explode(default_tokens(F.col("text"))).alias("word"))
+    words = W.words_of(rec, default_tokens, by=("key",))
     return W.distinct_estimate(words, by=("key",), lg_k=14)
 
 

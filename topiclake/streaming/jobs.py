@@ -18,7 +18,7 @@ from topiclake.functions.text import default_tokens
 from topiclake.operators import bills as B
 from topiclake.operators.decode import decode_messages, decode_orders, decode_persons
 from topiclake.operators.tables import ORDER_COLS, PERSON_COLS, latest_by_key, latest_of, with_payload_id
-from topiclake.operators.words import count_words, text_records
+from topiclake.operators.words import count_words, text_records, tokenize
 from topiclake.plans.messages import info_json, infos, relay_lines
 from topiclake.sources.topics import one_per_position
 from topiclake.streaming.changelog import compact_changes, read_changes, read_state, write_batch
@@ -321,7 +321,7 @@ def start_running_word_count(stream: DataFrame, root: str, once: bool = True) ->
     pos) and shifted by the word's total before the batch, kept as state.
     """
     rec = text_records(stream)
-    occ = rec.select("partition", "offset", F.posexplode(default_tokens(F.col("text"))).alias("pos", "word"))
+    occ = tokenize(rec, default_tokens, keep=("partition", "offset"), token="word")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
