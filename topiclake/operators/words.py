@@ -85,6 +85,8 @@ def running_counts(records: DataFrame, tokenizer: Tokenizer = default_tokens, bu
     """
     occ = tokenize(records, tokenizer, keep=("partition", "offset", "timestamp"), token="word")
     occ = occ.withColumn("bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)))
+    # one shuffle of the occurrences serves both the bucket counts and the numbering
+    occ = occ.repartition("word", "bucket")
     per_bucket = occ.groupBy("word", "bucket").agg(F.count(F.lit(1)).alias("n"))
     before = per_bucket.select(
         "word", "bucket",
