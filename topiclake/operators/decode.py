@@ -16,7 +16,6 @@ from topiclake.functions.jsonfields import (
     extract_fields, int_ok, int_present, int_result, parse_value, string_ok)
 from topiclake.sources.topics import utf8_text
 
-_META = ("topic", "partition", "offset", "timestamp")
 
 
 def _emit(df: DataFrame, meta: list[str], outputs: list[Column]) -> DataFrame:
@@ -30,11 +29,9 @@ def _emit(df: DataFrame, meta: list[str], outputs: list[Column]) -> DataFrame:
 
 
 def _prepare(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    meta = [c for c in _META if c in df.columns]
-    cols = [F.col(c) for c in meta]
-    if "key" in df.columns:
-        cols.append(utf8_text(F.col("key")).alias("key"))
-        meta = meta + ["key"]
+    """Keep every column but the value (the key decoded as text), plus the value."""
+    meta = [c for c in df.columns if c != "value"]
+    cols = [utf8_text(F.col(c)).alias(c) if c == "key" else F.col(c) for c in meta]
     return df.select(*cols, "value"), meta
 
 
