@@ -251,3 +251,16 @@ def test_census_and_headers(spark, tdir):
                     exp[(topic, f)] += 1
     got = {(r.topic, r.field): r.records for r in topics.json_field_census(spark, tdir).collect()}
     assert got == dict(exp)
+
+
+def test_hot_keys(spark, tdir):
+    exp = {}
+    for name in ("text_records", "simple_records", "message_records", "person_records", "order_records"):
+        recs = B.one_per_position(_rows(tdir, name))
+        c = Counter(None if r["key"] is None else B.text(r["key"]) for r in recs)
+        for k, n in c.items():
+            if n >= 0.01 * len(recs):
+                exp[(recs[0]["topic"], k)] = (n, n / len(recs))
+    got = {(r.topic, r.key): (r.records, r.share) for r in topics.hot_keys(spark, tdir).collect()}
+    assert got.keys() == exp.keys()
+    assert all(got[k][0] == exp[k][0] and abs(got[k][1] - exp[k][1]) < 1e-12 for k in exp)

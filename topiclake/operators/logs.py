@@ -94,3 +94,20 @@ def consumer_lag(topics: DataFrame, positions: DataFrame) -> DataFrame:
             .join(pending, ["group_id", "topic", "partition"], "left")
             .select("group_id", "topic", "partition", "committed_offset", "end_offset",
                     F.coalesce("pending", F.lit(0)).alias("pending")))
+
+
+def hot_keys(topics: DataFrame, share: float = 0.01) -> DataFrame:
+    """Record keys holding at least ``share`` of their topic's records.
+
+    Null keys count as one key (shown as null): a keyed job sends all of
+    them to one task too. Each position counts once. Per-topic totals are
+    one row per topic, so they are broadcast; all keys of a topic are never
+    gathered in one task.
+    """
+    rec = one_per_position(topics, "key")
+    per_key = rec.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
+    totals = rec.groupBy("topic").agg(F.count(F.lit(1)).alias("total"))
+    return (per_key.join(F.broadcast(totals), "topic")
+            .where(F.col("records") >= F.lit(share) * F.col("total"))
+            .select("topic", utf8_text(F.col("key")).alias("key"), "records",
+                    (F.col("records") / F.col("total")).alias("share")))

@@ -164,12 +164,11 @@ def heavy_hitters(records: DataFrame, share: float = 0.005, k: int = 999) -> Dat
     words = words_of(records, default_tokens)
     summaries = words.mapInPandas(_frequent_items(k), "word string, count long")
     merged = summaries.groupBy("word").agg(F.sum("count").alias("est"))
-    total = merged.where(F.col("word").isNull()).select(F.col("est").alias("n"))
+    # the token total, carried by the summaries' rows without a word, as a scalar subquery
+    total = merged.where(F.col("word").isNull()).select("est").scalar()
     slack = 1.0 / (k + 1)
-    candidates = (merged.where(F.col("word").isNotNull()).crossJoin(F.broadcast(total))
-                  .where(F.col("est") >= F.lit(share - slack) * F.col("n")).select("word", "n"))
+    candidates = merged.where(F.col("word").isNotNull() & (F.col("est") >= F.lit(share - slack) * total))
     exact = (words.join(F.broadcast(candidates.select("word")), "word")
              .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    return (exact.join(F.broadcast(candidates), "word")
-            .where(F.col("count") >= F.lit(share) * F.col("n"))
+    return (exact.where(F.col("count") >= F.lit(share) * total)
             .select("word", F.col("count").cast("double").alias("count_estimate")))

@@ -86,6 +86,15 @@ def partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.partition_stats(topics(spark, tables_dir))
 
 
+def hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic, the record keys (null included) holding at least 1% of its records.
+
+    A keyed job sends every record of one key to one task; this report names
+    the keys to split or salt before running one.
+    """
+    return logs.hot_keys(topics(spark, tables_dir).select("topic", "partition", "offset", "key"))
+
+
 def compact_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The person and order logs compacted: last record per key, tombstones kept."""
     out = compact(topics(spark, tables_dir, ("person", "command")))
