@@ -78,21 +78,35 @@ def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
 def running_counts(records: DataFrame, tokenizer: Tokenizer = default_tokens, bucket_seconds: int = 60) -> DataFrame:
     """partition, offset, pos, word, running_count in (timestamp, partition, offset, pos) order.
 
-    A frequent word would put every occurrence in one task if numbered with a
-    plain window. Occurrences are instead cut into time buckets: each bucket
-    is numbered on its own and shifted by the occurrences of the word in
-    earlier buckets, which come from a small per-(word, bucket) count table.
+    Occurrences are cut into one-minute buckets of their record's timestamp,
+    which follow the same order.
     """
     occ = tokenize(records, tokenizer, keep=("partition", "offset", "timestamp"), token="word")
     occ = occ.withColumn("bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)))
-    # one shuffle of the occurrences serves both the bucket counts and the numbering
-    occ = occ.repartition("word", "bucket")
-    per_bucket = occ.groupBy("word", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    before = per_bucket.select(
-        "word", "bucket",
-        (F.sum("n").over(Window.partitionBy("word").orderBy("bucket")) - F.col("n")).alias("before"))
-    numbered = occ.join(before, ["word", "bucket"])
-    w = Window.partitionBy("word", "bucket").orderBy("timestamp", "partition", "offset", "pos")
+    return number_occurrences(occ, ["bucket"], ["timestamp", "partition", "offset", "pos"])
+
+
+def number_occurrences(occ: DataFrame, bucket: list[str], order: list[str], start: DataFrame | None = None) -> DataFrame:
+    """Number each word's occurrences 1, 2, ... in ``order``; add ``running_count``.
+
+    A frequent word would put every occurrence in one task if numbered with a
+    plain window. Occurrences are instead cut into buckets (``bucket``
+    columns, which must sort like ``order``): each bucket is numbered on its
+    own and shifted by the word's occurrences in earlier buckets, taken from
+    a small per-(word, bucket) count table. One shuffle of the occurrences
+    serves both the counts and the numbering. ``start`` (word, total) shifts
+    every count, to continue from earlier totals.
+    """
+    keys = ["word", *bucket]
+    occ = occ.repartition(*keys)
+    per_bucket = occ.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("word").orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
+    before = per_bucket.select(*keys, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    if start is not None:
+        before = before.join(start, "word", "left").select(
+            *keys, (F.col("before") + F.coalesce("total", F.lit(0))).alias("before"))
+    numbered = occ.join(before, keys)
+    w = Window.partitionBy(*keys).orderBy(*order)
     return numbered.select("partition", "offset", F.col("pos").cast("int").alias("pos"), "word",
                            (F.col("before") + F.row_number().over(w)).alias("running_count"))
 

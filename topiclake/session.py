@@ -6,6 +6,9 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+# Version of the layout of checkpoints, changelogs and state tables.
+STATE_LAYOUT = 1
+
 # Settings a job on a large cluster wants: adaptive execution re-plans joins
 # and partition counts at run time and splits skewed shuffle partitions.
 RECOMMENDED_CONF = {
@@ -36,8 +39,10 @@ def shared_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job_name: str, *inputs: str) -> str:
     """Folder owned by one named job over given inputs.
 
-    The input paths enter the folder name, so the same job over other data
-    never resumes from a foreign position.
+    The input paths and the library's state layout version enter the folder
+    name, so the same job over other data, or a library whose checkpoints
+    and state tables are laid out differently, never resumes from a foreign
+    position.
     """
     tag = hashlib.sha1("\0".join(inputs).encode("utf-8")).hexdigest()[:12] if inputs else "default"
-    return f"{shared_root(spark)}/topiclake/{job_name}-{tag}"
+    return f"{shared_root(spark)}/topiclake/v{STATE_LAYOUT}/{job_name}-{tag}"

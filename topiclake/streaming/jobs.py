@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,8 @@ from topiclake.functions.text import default_tokens
 from topiclake.operators import bills as B
 from topiclake.operators.decode import decode_messages, decode_orders, decode_persons
 from topiclake.operators.tables import ORDER_COLS, PERSON_COLS, latest_by_key, latest_of, with_payload_id
-from topiclake.operators.words import count_words, text_records, tokenize
+from topiclake.operators.logs import OFFSET_BLOCK
+from topiclake.operators.words import count_words, number_occurrences, text_records, tokenize
 from topiclake.plans.messages import info_json, infos, relay_lines
 from topiclake.sources.topics import one_per_position
 from topiclake.streaming.changelog import compact_changes, read_changes, read_state, write_batch
@@ -327,10 +328,9 @@ def start_running_word_count(stream: DataFrame, root: str, once: bool = True) ->
         spark = batch.sparkSession
         batch.persist()
         totals = read_state(spark, f"{root}/state/totals", batch_id, "word string, total bigint")
-        w = Window.partitionBy("word").orderBy("partition", "offset", "pos")
-        numbered = (batch.join(totals, "word", "left")
-                    .select("partition", "offset", F.col("pos").cast("int").alias("pos"), "word",
-                            (F.coalesce("total", F.lit(0)) + F.row_number().over(w)).alias("running_count")))
+        # within a batch, occurrences are numbered per partition and block of offsets
+        occ_b = batch.withColumn("block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)))
+        numbered = number_occurrences(occ_b, ["partition", "block"], ["partition", "offset", "pos"], start=totals)
         write_batch(numbered, f"{root}/counts", batch_id)
         batch_totals = batch.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
         new_totals = (totals.join(batch_totals, "word", "full")
