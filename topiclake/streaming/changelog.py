@@ -36,8 +36,14 @@ def compact_changes(changes: DataFrame, key: list[str], deleted: str = "deleted"
 def read_state(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """State as left by the last batch before ``batch_id``; empty before the first batch.
 
-    Versions are folders ``batch_id=N`` written by :func:`write_batch`.
+    Versions are folders ``batch_id=N`` written by :func:`write_batch`. The
+    previous batch id is tried first; other versions are looked up only
+    when it is missing.
     """
+    try:
+        return spark.read.schema(schema).parquet(f"{path}/{BATCH}={batch_id - 1}")
+    except AnalysisException:
+        pass
     try:
         versions = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(path)
     except AnalysisException:
@@ -48,6 +54,11 @@ def read_state(spark: SparkSession, path: str, batch_id: int, schema: str) -> Da
     return versions.where(F.col(BATCH) == previous).drop(BATCH)
 
 
+def read_version(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The state version written by batch ``batch_id``."""
+    return spark.read.schema(schema).parquet(f"{path}/{BATCH}={batch_id}")
+
+
 def latest_per_key_in_batch(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """Keep the last row per key of one batch by the given order."""
     w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])

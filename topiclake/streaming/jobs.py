@@ -20,9 +20,9 @@ from topiclake.operators.decode import decode_messages, decode_orders, decode_pe
 from topiclake.operators.tables import ORDER_COLS, PERSON_COLS, latest_by_key, latest_of, with_payload_id
 from topiclake.operators.logs import OFFSET_BLOCK
 from topiclake.operators.words import count_words, number_occurrences, text_records, tokenize
-from topiclake.plans.messages import info_json, infos, relay_lines
-from topiclake.sources.topics import one_per_position
-from topiclake.streaming.changelog import compact_changes, read_changes, read_state, write_batch
+from topiclake.plans.messages import info_value, infos, relay_lines
+from topiclake.sources.topics import one_per_position, spread
+from topiclake.streaming.changelog import compact_changes, read_changes, read_state, read_version, write_batch
 
 def _start(df: DataFrame, root: str, name: str, sink: Callable[[DataFrame, int], None], mode: str,
            once: bool = True) -> StreamingQuery:
@@ -86,7 +86,7 @@ def start_message_info(stream: DataFrame, root: str, once: bool = True) -> Strea
         write_batch(batch.where(~F.col("valid")).select("topic", "partition", "offset", "reason"),
                     f"{root}/quarantine", batch_id)
         info = infos(batch)
-        write_batch(info.join(info_json(info), ["partition", "offset"]), f"{root}/infos", batch_id)
+        write_batch(info.withColumn("value", info_value()), f"{root}/infos", batch_id)
         batch.unpersist()
     return _start(decoded, root, "message_info", sink, "append", once)
 
@@ -174,7 +174,7 @@ def _advance(spark: SparkSession, path: str, batch_id: int, schema: str, changes
     merged = prev.select(*cols).unionByName(with_payload_id(changes, id_col).select(*cols))
     new = latest_of(merged, id_col, value_cols, keep_deleted=True)
     write_batch(new, path, batch_id)
-    return prev, read_state(spark, path, batch_id + 1, schema)
+    return prev, read_version(spark, path, batch_id, schema)
 
 
 def _live(state: DataFrame) -> DataFrame:
@@ -201,9 +201,9 @@ def start_bills(persons: DataFrame, orders: DataFrame, root: str, once: bool = T
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
-        p_rows = decode_persons(batch.where(F.col("topic") == "person"))
-        o_rows = decode_orders(batch.where(F.col("topic") == "command"))
+        batch = spread(batch)
+        p_rows = decode_persons(batch.where(F.col("topic") == "person")).persist()
+        o_rows = decode_orders(batch.where(F.col("topic") == "command")).persist()
         p_prev, p_new = _advance(spark, f"{root}/state/persons", batch_id, PERSON_STATE, p_rows,
                                  "person_id", PERSON_COLS)
         o_prev, o_new = _advance(spark, f"{root}/state/orders", batch_id, ORDER_STATE, o_rows,
@@ -215,13 +215,14 @@ def start_bills(persons: DataFrame, orders: DataFrame, root: str, once: bool = T
                     .where(F.col("person_id").isNotNull()).distinct())
         rebuilt = B.build_bills(_live(p_new).join(affected, "person_id", "left_semi"),
                                 _live(o_new).join(affected, "person_id", "left_semi"))
-        with_json = rebuilt.join(B.bill_json(rebuilt), "person_id")
+        with_json = rebuilt.withColumn("value", B.bill_value())
         changes = (affected.join(with_json, "person_id", "left")
                    .select("person_id", "first_name", "last_name", "email", "orders",
                            F.col("person_id").cast("string").alias("key"), "value",
                            F.col("value").isNull().alias("deleted")))
         write_batch(changes, f"{root}/bills", batch_id)
-        batch.unpersist()
+        p_rows.unpersist()
+        o_rows.unpersist()
     return _start(both, root, "bills", sink, "append", once)
 
 
@@ -245,7 +246,7 @@ def _advance_by_key(spark: SparkSession, path: str, batch_id: int, schema: str,
     merged = prev.select(*cols).unionByName(fresh)
     new = latest_by_key(merged, value_cols, keep_deleted=True).select(*cols)
     write_batch(new, path, batch_id)
-    return prev, read_state(spark, path, batch_id + 1, schema)
+    return prev, read_version(spark, path, batch_id, schema)
 
 
 def start_bills_by_key(persons: DataFrame, orders: DataFrame, root: str, once: bool = True) -> StreamingQuery:
@@ -259,9 +260,9 @@ def start_bills_by_key(persons: DataFrame, orders: DataFrame, root: str, once: b
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
-        p_rows = decode_persons(batch.where(F.col("topic") == "person"))
-        o_rows = decode_orders(batch.where(F.col("topic") == "command"))
+        batch = spread(batch)
+        p_rows = decode_persons(batch.where(F.col("topic") == "person")).persist()
+        o_rows = decode_orders(batch.where(F.col("topic") == "command")).persist()
         p_prev, p_new = _advance_by_key(spark, f"{root}/state/persons", batch_id, PERSON_KEY_STATE, p_rows,
                                         ["person_id", *PERSON_COLS, "timestamp"])
         o_prev, o_new = _advance_by_key(spark, f"{root}/state/orders", batch_id, ORDER_KEY_STATE, o_rows,
@@ -272,13 +273,14 @@ def start_bills_by_key(persons: DataFrame, orders: DataFrame, root: str, once: b
                     .where(F.col("person_id").isNotNull()).distinct())
         p_live = _live(p_new).join(affected, "person_id", "left_semi")
         rebuilt = B.bills_by_key(p_live, _live(o_new))
-        with_json = rebuilt.join(B.bill_json(rebuilt), "person_id")
+        with_json = rebuilt.withColumn("value", B.bill_value())
         changes = (affected.join(with_json, "person_id", "left")
                    .select("person_id", "first_name", "last_name", "email", "orders",
                            F.col("person_id").cast("string").alias("key"), "value",
                            F.col("value").isNull().alias("deleted")))
         write_batch(changes, f"{root}/bills", batch_id)
-        batch.unpersist()
+        p_rows.unpersist()
+        o_rows.unpersist()
     return _start(both, root, "bills_by_key", sink, "append", once)
 
 
@@ -288,8 +290,7 @@ def start_order_counts(orders: DataFrame, root: str, once: bool = True) -> Strea
     """Live orders per owner; an owner change or delete retracts the old owner's count."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
-        rows = decode_orders(batch)
+        rows = decode_orders(spread(batch)).persist()
         prev, new = _advance(spark, f"{root}/state/orders", batch_id, ORDER_STATE, rows, "order_id", ORDER_COLS)
         touched = with_payload_id(rows, "order_id").select("order_id").distinct()
         minus = _live(prev).join(touched, "order_id").where(F.col("person_id").isNotNull()).select(
@@ -304,7 +305,7 @@ def start_order_counts(orders: DataFrame, root: str, once: bool = True) -> Strea
                       .unionByName(changed.where(F.col("orders") > 0)))
         write_batch(counts_new, f"{root}/state/counts", batch_id)
         write_batch(changed.withColumn("deleted", F.col("orders") <= 0), f"{root}/counts", batch_id)
-        batch.unpersist()
+        rows.unpersist()
     return _start(orders, root, "order_counts", sink, "append", once)
 
 
