@@ -88,3 +88,12 @@ def test_bill_json_writes_nulls(spark):
 def test_bad_record_is_not_a_delete(spark):
     df = log(spark, [person(1, "1", 1, "John"), record("person", 2, "1", ""), record("person", 3, "1", "{bad")])
     assert [r.person_id for r in live_persons(decode_persons(df)).collect()] == [1]
+
+
+def test_bill_schema(spark):
+    from topiclake.schemas import BILL
+    df = log(spark, [person(1, "1", 1, "John"), order(2, "10", 10, 1)])
+    bills = B.build_bills(live_persons(decode_persons(df.where("topic = 'person'"))),
+                          live_orders(decode_orders(df.where("topic = 'command'"))))
+    assert [(f.name, f.dataType.simpleString()) for f in bills.schema.fields] == \
+        [(f.name, f.dataType.simpleString()) for f in BILL.fields]

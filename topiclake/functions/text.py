@@ -58,13 +58,6 @@ def unicode_tokens(text: Column) -> Column:
         F.regexp_extract_all(text, F.lit(UNICODE_WORD), 0))
 
 
-TOKENIZERS = {
-    "default": default_tokens,
-    "space": space_tokens,
-    "unicode": unicode_tokens,
-}
-
-
 def utf16_length(text: Column) -> Column:
     """Length in UTF-16 code units: a character above U+FFFF counts two."""
     return (F.octet_length(F.encode(text, "UTF-16BE")) / 2).cast("int")

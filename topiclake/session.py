@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 STATE_LAYOUT = 1
 
 # Settings a job on a large cluster wants: adaptive execution re-plans joins
-# and partition counts at run time and splits skewed shuffle partitions.
+# and partition counts at run time and splits skewed shuffle partitions; the
+# RocksDB state store keeps streaming state off the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -21,6 +22,13 @@ RECOMMENDED_CONF = {
 }
 
 
+def recommended(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply :data:`RECOMMENDED_CONF` to a session builder."""
+    for k, v in RECOMMENDED_CONF.items():
+        builder = builder.config(k, v)
+    return builder
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

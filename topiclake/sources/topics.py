@@ -93,12 +93,6 @@ def type_id(headers: Column, name: str = "__TypeId__") -> Column:
     return F.when(F.size(matching) > 0, utf8_text(F.element_at(matching, -1)["value"]))
 
 
-def to_envelope(df: DataFrame, topic: str, key: Column | None, value: Column) -> DataFrame:
-    """Project rows onto publishable record columns: topic, key bytes, value bytes."""
-    key_col = F.lit(None).cast("binary") if key is None else key.cast("string").cast("binary")
-    return df.select(F.lit(topic).alias("topic"), key_col.alias("key"), value.cast("binary").alias("value"))
-
-
 def publish(records: DataFrame, path: str) -> None:
     """Append records to a topic folder, as a producer appends to a log.
 
