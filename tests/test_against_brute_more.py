@@ -264,3 +264,14 @@ def test_hot_keys(spark, tdir):
     got = {(r.topic, r.key): (r.records, r.share) for r in topics.hot_keys(spark, tdir).collect()}
     assert got.keys() == exp.keys()
     assert all(got[k][0] == exp[k][0] and abs(got[k][1] - exp[k][1]) < 1e-12 for k in exp)
+
+
+def test_bill_topic_compacts_to_table(spark, tdir):
+    from topiclake.plans._io import output_dir
+    table = {r.person_id for r in bills.bills(spark, tdir).collect()}
+    published = spark.read.parquet(output_dir(spark, "bills", tdir) + "/bill").collect()
+    live_keys = {int(r.key) for r in published if r.value is not None}
+    dead_keys = {int(r.key) for r in published if r.value is None}
+    assert live_keys == table and not (live_keys & dead_keys)
+    persons = B.latest_by_id(_rows(tdir, "person_records"), B.decode_person)
+    assert table == set(persons)

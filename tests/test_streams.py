@@ -127,3 +127,15 @@ def test_running_word_count_stream_laws(spark, scratch, data_dir):
         key = (r.partition, r.word)
         assert r.running_count > per_part.get(key, 0)
         per_part[key] = r.running_count
+
+
+def test_word_count_stream_reports_observed_metrics(spark, scratch, data_dir):
+    src = f"{data_dir}/sf0.001"
+    staged = stage(f"{src}/text_records.parquet", f"{scratch}/in/text")
+    release(staged)
+    query = J.start_word_count(read_topic_stream(spark, f"{scratch}/in/text", "*.parquet"), f"{scratch}/job")
+    J.run(query)
+    metrics = [p["observedMetrics"]["word_count_tap"] for p in query.recentProgress
+               if p.get("observedMetrics", {}).get("word_count_tap")]
+    assert sum(m["records"] for m in metrics) == words.token_metrics(spark, src).groupBy().sum("records").first()[0]
+    assert sum(m["tokens"] for m in metrics) == words.tokenize_default(spark, src).count()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topiclake.operators import bills as B
 from topiclake.operators.decode import decode_orders, decode_persons
-from topiclake.operators.tables import ID_ORDER, live_orders, live_persons, with_payload_id
+from topiclake.operators.tables import ID_ORDER, PERSON_COLS, latest_by_id, live_orders, live_persons, with_payload_id
 from topiclake.plans._io import output_dir, topic, write_lines, write_table
 from topiclake.sources.topics import one_per_position, spread
 
@@ -23,13 +23,21 @@ def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One bill per live customer with all their live orders.
 
-    The bill table is rewritten whole (a batch run upserts every bill and
-    drops those of deleted customers) and each bill is published as JSON
-    keyed by person id.
+    The bill table is rewritten whole: every current bill is upserted and the
+    bills of deleted customers disappear. The bill topic gets each current
+    bill as JSON keyed by person id and a tombstone (null value) for each
+    customer whose last record deletes them, so the topic compacts to the
+    table.
     """
     base = output_dir(spark, "bills", tables_dir)
-    table = write_table(spark, B.build_bills(persons(spark, tables_dir), orders(spark, tables_dir)), base + "/table")
-    (B.bill_json(table).select(F.lit("bill").alias("topic"), F.col("person_id").cast("string").alias("key"), "value")
+    state = latest_by_id(decode_persons(spread(topic(spark, tables_dir, "person"))), "person_id", PERSON_COLS,
+                         keep_deleted=True)
+    live = state.where(F.col("kind") == "upsert").drop("kind")
+    table = write_table(spark, B.build_bills(live, orders(spark, tables_dir)), base + "/table")
+    upserts = B.bill_json(table).select(F.col("person_id").cast("string").alias("key"), "value")
+    deletes = state.where(F.col("kind") == "tombstone").select(
+        F.col("person_id").cast("string").alias("key"), F.lit(None).cast("string").alias("value"))
+    (upserts.unionByName(deletes).select(F.lit("bill").alias("topic"), "key", F.col("value").cast("binary").alias("value"))
      .write.mode("overwrite").parquet(base + "/bill"))
     return table
 

@@ -47,7 +47,6 @@ def start_relay(stream: DataFrame, root: str, once: bool = True) -> StreamingQue
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         write_batch(batch, f"{root}/table", batch_id)
-        write_batch(batch.select("line"), f"{root}/lines-parquet", batch_id)
         batch.select("line").write.mode("overwrite").text(f"{root}/lines/{batch_id}")
         batch.unpersist()
     return _start(lines, root, "relay", sink, "append", once)
@@ -60,8 +59,15 @@ def relay_table(spark: SparkSession, root: str) -> DataFrame:
 # -- word count --------------------------------------------------------------
 
 def start_word_count(stream: DataFrame, root: str, once: bool = True) -> StreamingQuery:
-    """All-time word counts; each changed count goes to the words changelog."""
-    counts = count_words(text_records(stream))
+    """All-time word counts; each changed count goes to the words changelog.
+
+    Each micro-batch reports, as observed metrics in the query's progress,
+    how many records and tokens it counted.
+    """
+    rec = text_records(stream)
+    tapped = rec.observe("word_count_tap", F.count(F.lit(1)).alias("records"),
+                         F.sum(F.size(default_tokens(F.col("text")))).alias("tokens"))
+    counts = count_words(tapped)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(F.col("word").alias("key"), F.col("count").cast("string").alias("value"),
