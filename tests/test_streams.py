@@ -139,3 +139,22 @@ def test_word_count_stream_reports_observed_metrics(spark, scratch, data_dir):
                if p.get("observedMetrics", {}).get("word_count_tap")]
     assert sum(m["records"] for m in metrics) == words.token_metrics(spark, src).groupBy().sum("records").first()[0]
     assert sum(m["tokens"] for m in metrics) == words.tokenize_default(spark, src).count()
+
+
+def test_bills_stream_record_by_record(spark, scratch):
+    """Each record of a small log is its own file; the final bills match the log's meaning."""
+    from test_tables import OWN_ID_LOG
+    from topiclake.schemas import ENVELOPE
+    for i, row in enumerate(OWN_ID_LOG):
+        topic = row[2]
+        spark.createDataFrame([row], ENVELOPE).coalesce(1).write.parquet(f"{scratch}/stage/{i:02d}")
+        src = [f for f in os.listdir(f"{scratch}/stage/{i:02d}") if f.endswith(".parquet")][0]
+        os.makedirs(f"{scratch}/in/{topic}", exist_ok=True)
+        final = f"{scratch}/in/{topic}/rec-{i:02d}.parquet"
+        os.rename(f"{scratch}/stage/{i:02d}/{src}", final)
+        os.utime(final, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+    persons = read_topic_stream(spark, f"{scratch}/in/person", "*.parquet", max_files_per_trigger=1)
+    orders = read_topic_stream(spark, f"{scratch}/in/command", "*.parquet", max_files_per_trigger=1)
+    J.run(J.start_bills(persons, orders, f"{scratch}/job"))
+    got = sorted((r.person_id, r.first_name, [o.id for o in r.orders]) for r in J.bills_table(spark, f"{scratch}/job").collect())
+    assert got == [(1, "Johnny", []), (2, "Jane", [10, 12])]
