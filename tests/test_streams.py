@@ -102,6 +102,18 @@ def test_bills_stream(spark, scratch, data_dir):
     assert _bills(J.bills_table(spark, root)) == _bills(bill_jobs.bills(spark, src))
 
 
+def test_bills_stream_keyed_state(spark, scratch, data_dir):
+    root, src = run_twice(spark, scratch, data_dir, {"person": "person_records", "command": "order_records"},
+                          J.start_bills_keyed)
+    assert _bills(J.bills_table(spark, root)) == _bills(bill_jobs.bills(spark, src))
+
+
+def test_order_counts_stream_keyed_state(spark, scratch, data_dir):
+    root, src = run_twice(spark, scratch, data_dir, {"command": "order_records"}, J.start_order_counts_keyed)
+    got = sorted(tuple(r) for r in J.order_counts_table(spark, root).collect())
+    assert got == sorted(tuple(r) for r in bill_jobs.order_counts_by_person(spark, src).collect())
+
+
 def test_bills_by_key_stream(spark, scratch, data_dir):
     root, src = run_twice(spark, scratch, data_dir, {"person": "person_records", "command": "order_records"},
                           J.start_bills_by_key)
@@ -141,7 +153,8 @@ def test_word_count_stream_reports_observed_metrics(spark, scratch, data_dir):
     assert sum(m["tokens"] for m in metrics) == words.tokenize_default(spark, src).count()
 
 
-def test_bills_stream_record_by_record(spark, scratch):
+@pytest.mark.parametrize("start", ["start_bills", "start_bills_keyed"])
+def test_bills_stream_record_by_record(spark, scratch, start):
     """Each record of a small log is its own file; the final bills match the log's meaning."""
     from test_tables import OWN_ID_LOG
     from topiclake.schemas import ENVELOPE
@@ -155,6 +168,6 @@ def test_bills_stream_record_by_record(spark, scratch):
         os.utime(final, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
     persons = read_topic_stream(spark, f"{scratch}/in/person", "*.parquet", max_files_per_trigger=1)
     orders = read_topic_stream(spark, f"{scratch}/in/command", "*.parquet", max_files_per_trigger=1)
-    J.run(J.start_bills(persons, orders, f"{scratch}/job"))
+    J.run(getattr(J, start)(persons, orders, f"{scratch}/job"))
     got = sorted((r.person_id, r.first_name, [o.id for o in r.orders]) for r in J.bills_table(spark, f"{scratch}/job").collect())
     assert got == [(1, "Johnny", []), (2, "Jane", [10, 12])]

@@ -61,7 +61,7 @@ class OrderOwners(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         order_id = int(key[0])
-        cur = self.last.get() if self.last.exists() else None
+        cur = self.last.get()
         events = []
         batch = pd.concat(list(rows), ignore_index=True).sort_values(["ts", "partition", "offset"])
         for r in batch.itertuples(index=False):
@@ -96,7 +96,7 @@ class BillKeeper(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         person_id = int(key[0])
         batch = pd.concat(list(rows), ignore_index=True)
-        cur = self.person.get() if self.person.exists() else None
+        cur = self.person.get()
         persons = batch[batch["src"] == "p"].sort_values(["ts", "partition", "offset"])
         for r in persons.itertuples(index=False):
             if cur is None or _order(r) > (cur[4], cur[5], cur[6]):
@@ -106,7 +106,7 @@ class BillKeeper(StatefulProcessor):
         events = batch[batch["src"] == "o"].sort_values(["seq"])
         for r in events.itertuples(index=False):
             k = (int(r.order_id),)
-            held = self.orders.getValue(k) if self.orders.containsKey(k) else None
+            held = self.orders.getValue(k)
             if held is not None and held[2] >= r.seq:
                 continue
             if r.op == "add":
@@ -182,11 +182,12 @@ class OwnerCounts(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         person_id = int(key[0])
-        n = self.count.get()[0] if self.count.exists() else 0
+        stored = self.count.get()
+        n = stored[0] if stored is not None else 0
         batch = pd.concat(list(rows), ignore_index=True).sort_values(["seq"])
         for r in batch.itertuples(index=False):
             k = (int(r.order_id),)
-            held = self.orders.getValue(k) if self.orders.containsKey(k) else None
+            held = self.orders.getValue(k)
             if held is not None and held[0] >= r.seq:
                 continue
             if r.op == "add":
