@@ -171,3 +171,14 @@ def test_bills_stream_record_by_record(spark, scratch, start):
     J.run(getattr(J, start)(persons, orders, f"{scratch}/job"))
     got = sorted((r.person_id, r.first_name, [o.id for o in r.orders]) for r in J.bills_table(spark, f"{scratch}/job").collect())
     assert got == [(1, "Johnny", []), (2, "Jane", [10, 12])]
+
+
+def test_stream_and_batch_jobs_use_separate_folders(spark, data_dir):
+    """A batch job and its streaming counterpart over the same tables never share outputs."""
+    from topiclake.streaming import apps
+    src = f"{data_dir}/sf0.001"
+    batch = sorted(tuple(r) for r in tables.latest_persons(spark, src).collect())
+    streamed = sorted(tuple(r) for r in apps.latest_persons_stream(spark, src).collect())
+    again = sorted(tuple(r) for r in tables.latest_persons(spark, src).collect())
+    assert batch == streamed == again
+    assert sorted(tuple(r) for r in apps.latest_persons_stream(spark, src).collect()) == batch

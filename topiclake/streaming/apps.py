@@ -24,55 +24,55 @@ def _stream(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
 
 
 def relay_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_dir(spark, "relay", tables_dir)
+    root = job_dir(spark, "stream-relay", tables_dir)
     J.run(J.start_relay(_stream(spark, tables_dir, "simple"), root))
     return J.relay_table(spark, root)
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_dir(spark, "word-count", tables_dir)
+    root = job_dir(spark, "stream-word-count", tables_dir)
     J.run(J.start_word_count(_stream(spark, tables_dir, "text"), root))
     return J.word_count_table(spark, root)
 
 
 def message_info_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_dir(spark, "message-info", tables_dir)
+    root = job_dir(spark, "stream-message-info", tables_dir)
     J.run(J.start_message_info(_stream(spark, tables_dir, "object"), root))
     return J.message_info_table(spark, root)
 
 
 def latest_persons_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_dir(spark, "latest-persons", tables_dir)
+    root = job_dir(spark, "stream-latest-persons", tables_dir)
     J.run(J.start_latest_persons(_stream(spark, tables_dir, "person"), root))
     return J.latest_persons_table(spark, root)
 
 
 def table_left_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_dir(spark, "table-left-join", tables_dir)
+    root = job_dir(spark, "stream-table-left-join", tables_dir)
     J.run(J.start_table_left_join(_stream(spark, tables_dir, "person"), _stream(spark, tables_dir, "command"), root))
     return J.table_left_join_table(spark, root)
 
 
 def bills_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_dir(spark, "bills", tables_dir)
+    root = job_dir(spark, "stream-bills", tables_dir)
     J.run(J.start_bills(_stream(spark, tables_dir, "person"), _stream(spark, tables_dir, "command"), root))
     return J.bills_table(spark, root)
 
 
 def bills_by_key_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_dir(spark, "bills-by-key", tables_dir)
+    root = job_dir(spark, "stream-bills-by-key", tables_dir)
     J.run(J.start_bills_by_key(_stream(spark, tables_dir, "person"), _stream(spark, tables_dir, "command"), root))
     return J.bills_table(spark, root)
 
 
 def order_counts_by_person_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_dir(spark, "order-counts", tables_dir)
+    root = job_dir(spark, "stream-order-counts", tables_dir)
     J.run(J.start_order_counts(_stream(spark, tables_dir, "command"), root))
     return J.order_counts_table(spark, root)
 
 
 def running_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_dir(spark, "running-word-count", tables_dir)
+    root = job_dir(spark, "stream-running-word-count", tables_dir)
     J.run(J.start_running_word_count(_stream(spark, tables_dir, "text"), root))
     return J.running_word_count_table(spark, root)
 
