@@ -1,4 +1,4 @@
-"""Small broker-shaped logs built in tests."""
+"""Small broker-shaped logs built in tests; their contents are made up for the test."""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@ import pytest
 from envelope import log, record
 from topiclake.operators.decode import decode_messages, decode_orders, decode_persons
 
-# Raw order values and the expected (kind, reason, order_id, name, description, person_id).
+# Raw order values, made up for the test (some deliberately broken), and the expected (kind, reason, order_id, name, description, person_id).
 ORDER_CASES = [
     ('{"id":"1","name":"P","idPerson":"x","personId":1}', ("upsert", None, 1, "P", None, 1)),
     ('{"id":1,"name":"P"}', ("upsert", None, 1, "P", None, None)),

@@ -16,6 +16,7 @@ def order(offset, key, oid, owner):
     return record("command", offset, key, value)
 
 
+# Both logs are made up for the test.
 SHARED_KEY_LOG = [
     person(1, "a", 1, "John"), order(2, "a", 10, 1), order(3, "a", 11, 1), person(4, "b", 1, "Johnny"),
     order(5, "b", 12, 1), person(6, "c", 2, "Jane"), person(7, "d", 3, "Max"), order(8, "d", 13, 1),
