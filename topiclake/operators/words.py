@@ -71,6 +71,7 @@ def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
     single final merge, so only n rows per task cross the network.
     """
     top = counts.orderBy(F.col("count").desc(), F.col("word").cast("binary")).limit(n)
+    # numbering the n rows left needs one ordered pass; it never sees more than n rows
     w = Window.orderBy(F.col("count").desc(), F.col("word").cast("binary"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "word", "count")
 
