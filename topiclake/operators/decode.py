@@ -104,8 +104,12 @@ def key_as_id(key_text: Column) -> Column:
 
 
 def json_fields(df: DataFrame) -> DataFrame:
-    """Top-level field names of each value that is one JSON object (exact spelling)."""
+    """Top-level field names of each value that is one JSON object (exact spelling).
+
+    The names come from the parsed VARIANT read as a map, so the JSON text is
+    parsed once.
+    """
     meta = [c for c in ("topic", "partition", "offset") if c in df.columns]
-    parsed = parse_value(df.select(*meta, "value"), keep=meta + ["value"])
-    obj = F.when(F.col("_reason").isNull() & ~F.col("_null"), F.col("value").cast("string"))
-    return parsed.select(*meta, F.array_distinct(F.json_object_keys(obj)).alias("fields"))
+    parsed = parse_value(df.select(*meta, "value"), keep=meta)
+    keys = F.map_keys(F.try_variant_get("_v", "$", "map<string,variant>"))
+    return parsed.select(*meta, keys.alias("fields"))
