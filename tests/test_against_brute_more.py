@@ -275,3 +275,11 @@ def test_bill_topic_compacts_to_table(spark, tdir):
     assert live_keys == table and not (live_keys & dead_keys)
     persons = B.latest_by_id(_rows(tdir, "person_records"), B.decode_person)
     assert table == set(persons)
+
+
+def test_bills_by_key_topic_compacts_to_table(spark, tdir):
+    from topiclake.plans._io import output_dir
+    table = {r.person_id for r in tables.bills_by_key(spark, tdir).collect()}
+    published = spark.read.parquet(output_dir(spark, "bills-by-key", tdir) + "/bill").collect()
+    assert {int(r.key) for r in published if r.value is not None} == table
+    assert not ({int(r.key) for r in published if r.value is None} & table)
