@@ -6,17 +6,13 @@ remaining files arrive and a restarted run continues from the checkpoint.
 """
 
 import os
-from collections import Counter
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from topiclake.operators.decode import decode_orders, decode_persons
-from topiclake.operators.tables import latest_by_key
 from topiclake.plans import bills as bill_jobs
 from topiclake.plans import messages, tables, words
-from topiclake.plans import offsets
 from topiclake.sources.topics import read_topic_stream
 from topiclake.streaming import jobs as J
 
