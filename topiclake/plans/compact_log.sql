@@ -5,6 +5,6 @@ WITH logs AS (
     SELECT topic, key, "partition", "offset", "timestamp", value FROM order_records WHERE key IS NOT NULL),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY "offset" DESC, "partition" DESC) AS rn FROM logs)
-SELECT topic, decode(key) AS key, "partition", "offset", "timestamp", value
+SELECT topic, decode(key) AS key, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value
 FROM ranked
 WHERE rn = 1

@@ -5,6 +5,6 @@ seen AS (
     SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
     FROM records)
-SELECT topic, "partition", "offset", "timestamp", epoch_us(prev_max) - epoch_us("timestamp") AS behind_us
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", epoch_us(prev_max) - epoch_us("timestamp") AS behind_us
 FROM seen
 WHERE "timestamp" < prev_max

@@ -7,6 +7,6 @@ positions AS (
     FROM logs GROUP BY topic, "partition", "offset")
 SELECT topic, "partition", CAST(sum(copies) AS BIGINT) AS rows, count(*) AS records,
        count(*) FILTER (WHERE null_key) AS null_keys, count(*) FILTER (WHERE null_value) AS null_values,
-       min("offset") AS min_offset, max("offset") AS max_offset, min(ts) AS min_timestamp, max(ts) AS max_timestamp
+       min("offset") AS min_offset, max("offset") AS max_offset, timezone('UTC', min(ts)) AS min_timestamp, timezone('UTC', max(ts)) AS max_timestamp
 FROM positions
 GROUP BY topic, "partition"
