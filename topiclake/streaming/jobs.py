@@ -1,9 +1,10 @@
 """The streaming jobs: relay, word count, enrichment, tables, joins and bills.
 
-Each ``start_*`` function declares the query and starts it; ``run_*`` runs it
-until the input available now is processed (a restart of a stopped job does
-the same and continues where it stopped). Each ``*_table`` function reads
-the job's current result as a batch DataFrame.
+Each ``start_*`` function declares a query and starts it, by default to
+process the input available now and stop (``once=False`` keeps it running);
+starting it again later continues from its checkpoint. :func:`run` waits for
+a query and raises its failure. Each ``*_table`` function reads the job's
+current result as a batch DataFrame.
 """
 
 from __future__ import annotations
@@ -17,14 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 from topiclake.functions.text import default_tokens
 from topiclake.operators import bills as B
 from topiclake.operators.decode import decode_messages, decode_orders, decode_persons
-from topiclake.operators.tables import ORDER_COLS, PERSON_COLS, latest_by_key, latest_of, with_payload_id
 from topiclake.operators.logs import OFFSET_BLOCK
+from topiclake.operators.tables import ORDER_COLS, PERSON_COLS, latest_by_key, latest_of, with_payload_id
 from topiclake.operators.words import count_words, number_occurrences, text_records, tokenize
 from topiclake.plans.messages import info_value, infos, relay_lines
 from topiclake.sources.topics import one_per_position, spread
 from topiclake.streaming import keyed_state as K
 from topiclake.streaming.changelog import compact_changes, read_changes, read_state, read_version, write_batch
 
+
 def _start(df: DataFrame, root: str, name: str, sink: Callable[[DataFrame, int], None], mode: str,
            once: bool = True) -> StreamingQuery:
     w = (df.writeStream.queryName(name).outputMode(mode).foreachBatch(sink)
