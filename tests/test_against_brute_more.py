@@ -283,3 +283,27 @@ def test_bills_by_key_topic_compacts_to_table(spark, tdir):
     published = spark.read.parquet(output_dir(spark, "bills-by-key", tdir) + "/bill").collect()
     assert {int(r.key) for r in published if r.value is not None} == table
     assert not ({int(r.key) for r in published if r.value is None} & table)
+
+
+def test_order_owner_changes_exact(spark, tdir):
+    per_order = defaultdict(list)
+    for r in B.one_per_position(_rows(tdir, "order_records")):
+        kind, f = B.decode_order(r["value"])
+        if kind == "bad":
+            continue
+        oid = f["id"] if kind == "upsert" else B.key_id(r["key"])
+        if oid is not None:
+            owner = f["personId"] if kind == "upsert" else None
+            per_order[oid].append(((r["timestamp"], r["partition"], r["offset"]), owner))
+    exp = set()
+    for oid, items in per_order.items():
+        prev = None
+        for (ts, p, o), owner in sorted(items, key=lambda x: x[0]):
+            if owner != prev:
+                if prev is not None:
+                    exp.add((oid, p, o, prev, -1))
+                if owner is not None:
+                    exp.add((oid, p, o, owner, 1))
+            prev = owner
+    got = {tuple(r) for r in bills.order_owner_changes(spark, tdir).collect()}
+    assert got == exp

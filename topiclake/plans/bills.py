@@ -81,18 +81,29 @@ def order_counts_by_person(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("person_id").agg(F.count(F.lit(1)).alias("orders")))
 
 
-def owner_changes(decoded_orders: DataFrame) -> DataFrame:
+def owner_changes(decoded_orders: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Signed rows (-1 old owner, +1 new owner) at each record that changes an order's owner.
 
     An order's owner is the personId of its last upsert; none before any
-    record, after a tombstone, or when personId is null. Records of one order
-    are few, so a window per order id stays small.
+    record, after a tombstone, or when personId is null. The previous owner
+    is found inside one-minute buckets of an order's records; the first
+    record of a bucket takes the last owner of the order's previous bucket,
+    from a per-(order, bucket) summary. So even an order written millions of
+    times is never ordered in one task.
     """
     rows = with_payload_id(decoded_orders, "order_id").select(
         "order_id", "partition", "offset", "timestamp",
-        F.when(F.col("kind") == "upsert", F.col("person_id")).alias("owner"))
-    w = Window.partitionBy("order_id").orderBy(*ID_ORDER)
-    changed = (rows.withColumn("prev", F.lag("owner").over(w))
+        F.when(F.col("kind") == "upsert", F.col("person_id")).alias("owner"),
+        F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)).alias("bucket"))
+    last = rows.groupBy("order_id", "bucket").agg(
+        F.max_by(F.struct("owner"), F.struct(*ID_ORDER)).alias("last"))
+    carried = last.select(
+        "order_id", "bucket",
+        F.lag(F.col("last.owner")).over(Window.partitionBy("order_id").orderBy("bucket")).alias("carried"))
+    w = Window.partitionBy("order_id", "bucket").orderBy(*ID_ORDER)
+    with_prev = rows.join(carried, ["order_id", "bucket"]).select(
+        "*", F.row_number().over(w).alias("rn"), F.lag("owner").over(w).alias("in_bucket"))
+    changed = (with_prev.withColumn("prev", F.when(F.col("rn") == 1, F.col("carried")).otherwise(F.col("in_bucket")))
                .where(~F.col("owner").eqNullSafe(F.col("prev"))))
     retract = changed.where(F.col("prev").isNotNull()).select(
         "order_id", "partition", "offset", F.col("prev").alias("person_id"), F.lit(-1).alias("sign"))
@@ -106,7 +117,7 @@ def order_owner_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return owner_changes(decode_orders(rec))
 
 
-def person_versions(spark: SparkSession, tables_dir: str, bucket_seconds: int = 86400) -> DataFrame:
+def person_versions(spark: SparkSession, tables_dir: str, bucket_seconds: int = 60) -> DataFrame:
     """Every valid person record with its validity interval.
 
     valid_to is the timestamp of the id's next non-bad record. A customer
