@@ -8,9 +8,12 @@ shuffle.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -146,24 +149,28 @@ def distinct_estimate(words: DataFrame, by: tuple[str, ...] = (), lg_k: int = 16
     return sketches.select(*by, F.hll_sketch_estimate("sk").cast("double").alias("distinct_words"))
 
 
-def _frequent_items(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _frequent_items(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Misra-Gries summary of each task's words with at most ``k`` counters.
 
-    Every word undercounts by at most n/(k+1) for the task's n words. A row
-    with a null word carries n.
+    Every word undercounts by at most n/(k+1) for the task's n words. Each
+    Arrow batch is counted in Arrow; only its distinct words reach Python. A
+    row with a null word carries n.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary: dict[str, int] = {}
         total = 0
         for batch in batches:
-            counts = batch["word"].value_counts()
-            total += int(counts.sum())
-            summary = summary.add(counts, fill_value=0).astype("int64")
+            counted = pc.value_counts(batch.column(0))
+            words = counted.field("values").to_pylist()
+            counts = counted.field("counts").to_pylist()
+            total += sum(counts)
+            for w, c in zip(words, counts):
+                summary[w] = summary.get(w, 0) + c
             if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": list(summary.index) + [None],
-                            "count": list(summary.values.astype("int64")) + [total]})
+                cut = heapq.nlargest(k + 1, summary.values())[-1]
+                summary = {w: c - cut for w, c in summary.items() if c > cut}
+        yield pa.RecordBatch.from_pydict({"word": [*summary, None], "count": [*summary.values(), total]},
+                                         schema=pa.schema([("word", pa.string()), ("count", pa.int64())]))
     return run
 
 
@@ -177,7 +184,7 @@ def heavy_hitters(records: DataFrame, share: float = 0.005, k: int = 999) -> Dat
     broadcast and counted exactly in a second pass.
     """
     words = words_of(records, default_tokens)
-    summaries = words.mapInPandas(_frequent_items(k), "word string, count long")
+    summaries = words.mapInArrow(_frequent_items(k), "word string, count long")
     merged = summaries.groupBy("word").agg(F.sum("count").alias("est"))
     # the token total, carried by the summaries' rows without a word, as a scalar subquery
     total = merged.where(F.col("word").isNull()).select("est").scalar()
