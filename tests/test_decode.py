@@ -21,6 +21,10 @@ ORDER_CASES = [
     ('{"id":5,"qty":2,"personId":null}', ("upsert", None, 5, None, None, None)),
     ('{"id":"12\\n"}', ("bad", "bad_field", None, None, None, None)),
     ('{"id":5} trailing', ("bad", "malformed", None, None, None, None)),
+    ('{"id":5}}', ("bad", "malformed", None, None, None, None)),
+    ('{"id":5} {"id":6}', ("bad", "malformed", None, None, None, None)),
+    ('{"id":5},{"id":6}', ("bad", "malformed", None, None, None, None)),
+    ('{"id":5,"name":"a}b]"}', ("upsert", None, 5, "a}b]", None, None)),
     ('{"id":"0000000000000000000042"}', ("upsert", None, 42, None, None, None)),
     ('{"id":"000"}', ("upsert", None, 0, None, None, None)),
     ('{"id":"99999999999999999999999"}', ("bad", "bad_field", None, None, None, None)),

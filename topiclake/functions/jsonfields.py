@@ -30,9 +30,10 @@ def parse_value(df: DataFrame, value: str = "value", keep: list[str] | None = No
         *keep,
         F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("_v"),
         # A JSON value starting with a brace is an object. The parser stops
-        # after the first value, so text must also end with the closing brace.
+        # after the first value; wrapped in brackets, the text must read as
+        # an array of exactly one element, so nothing may follow the object.
         trimmed.startswith("{").alias("_object"),
-        trimmed.endswith("}").alias("_closed"),
+        (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1).alias("_closed"),
         (F.octet_length(F.col(value)) == 0).alias("_empty"),
         F.col(value).isNull().alias("_null"),
     )
@@ -40,7 +41,7 @@ def parse_value(df: DataFrame, value: str = "value", keep: list[str] | None = No
               .when(F.col("_empty"), F.lit("empty"))
               .when(F.col("_v").isNull(), F.lit("malformed"))
               .when(~F.col("_object"), F.lit("not_object"))
-              .when(~F.col("_closed"), F.lit("malformed")))
+              .when(~F.coalesce(F.col("_closed"), F.lit(False)), F.lit("malformed")))
     return staged.select(*keep, "_null", F.when(reason.isNull(), F.col("_v")).alias("_v"), reason.alias("_reason"))
 
 
