@@ -2,7 +2,8 @@
 
 A payload is parsed once into a VARIANT, which keeps each value's JSON type,
 so a field can be required to be a string, or an integer given as a JSON
-number or as a digit string, without guessing from text. The work is split
+number or as a digit string, without guessing from text. A cheaper tokenizer
+pass checks that the text holds one value and nothing after it. The work is split
 into successive projections so the parse runs once per row and each step
 stays small enough for whole-stage code generation.
 """
