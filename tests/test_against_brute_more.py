@@ -307,3 +307,17 @@ def test_order_owner_changes_exact(spark, tdir):
             prev = owner
     got = {tuple(r) for r in bills.order_owner_changes(spark, tdir).collect()}
     assert got == exp
+
+
+def test_hourly_changelog_exact(spark, tdir):
+    per_hour = Counter()
+    for r in B.one_per_position(_rows(tdir, "text_records")):
+        hour = _naive(r["timestamp"]).replace(minute=0, second=0, microsecond=0)
+        for t in B.default_tokens(B.text(r["value"])):
+            per_hour[(t, hour)] += 1
+    exp, running = {}, Counter()
+    for (word, hour), n in sorted(per_hour.items(), key=lambda kv: kv[0][1]):
+        running[word] += n
+        exp[(word, hour)] = running[word]
+    got = {(r.word, r.hour): r["count"] for r in words.word_count_hourly_changelog(spark, tdir).collect()}
+    assert got == exp
