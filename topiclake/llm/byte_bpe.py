@@ -15,6 +15,7 @@ import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -62,17 +63,20 @@ class ByteBpe:
         # Its built-in pattern equals PATTERN.
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         self.split = regex.compile(PATTERN).findall
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each text. Pieces of the split pattern repeat, so each is encoded once."""
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text, as little-endian 32-bit integers.
+
+        Pieces of the split pattern repeat, so each is encoded once.
+        """
         split = [self.split(text) for text in texts]
         if len(self.known) > KNOWN_PIECES:
             self.known = {}
         new = [piece for piece in set(chain.from_iterable(split)) if piece not in self.known]
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (e.ids for e in encoded)))
-        return [list(chain.from_iterable(map(self.known.__getitem__, pieces))) for pieces in split]
+        self.known.update((piece, pack(f"<{len(e.ids)}i", *e.ids)) for piece, e in zip(new, encoded))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<i4") for pieces in split]
 
     def encode_with_offsets(self, texts: list[str]) -> list[tuple[list[int], list[tuple[int, int]]]]:
         """Ids, and for each the span of characters it covers.
@@ -81,8 +85,8 @@ class ByteBpe:
         """
         return [(e.ids, e.offsets) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def decode_bytes(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode_bytes(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
     def decode_pieces(self, ids: list[int]) -> list[str]:
         """The text each token completes: a split character appears with its last token."""
@@ -153,7 +157,7 @@ def decode_texts(encoded: DataFrame, ranks_path: str) -> DataFrame:
 def _digests(bpe: ByteBpe, texts: list[str]) -> list[pa.Array]:
     encoded = bpe.encode(texts)
     return [pa.array([len(ids) for ids in encoded], pa.int64()),
-            pa.array([hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest() for ids in encoded]),
+            pa.array([hashlib.sha256(ids).hexdigest() for ids in encoded]),
             pa.array([hashlib.sha256(bpe.decode_bytes(ids)).hexdigest() for ids in encoded])]
 
 
