@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,28 @@ def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by one from each of its nodes to the smallest that they reach."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (up := above.get(node, node)) != node:
+            above[node] = above.get(up, up)
+            node = up
+        return node
+
+    for batch in batches:
+        for a, b in zip(*(column.to_pylist() for column in batch.columns)):
+            a, b = top(a), top(b)
+            if a != b:
+                above[max(a, b)] = min(a, b)
+    nodes = list(above)
+    for at in range(0, len(nodes), 100_000):
+        part = nodes[at:at + 100_000]
+        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array([top(n) for n in part], pa.int64())],
+                                         ["node", "root"])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Every linked node (``node``) with the smallest node it can reach (``root``).
 
@@ -19,25 +44,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     node to itself, nulls and either direction are fine. Nodes that are their
     own smallest are not listed, so an empty result means no links.
 
-    Each step hangs every node's larger neighbours, then its smaller ones, on
-    the smallest node in sight, which halves distances, so the number of steps
-    grows with the logarithm of the longest chain. Nothing is collected.
+    Each step first contracts the links within every task's input, whose size
+    Spark bounds. It then hangs every node's larger neighbours, and after that
+    its smaller ones, on the smallest node in sight. That halves distances, so
+    the number of steps grows with the logarithm of the longest chain. Nothing
+    is collected.
     """
-    links = written(links.where("a != b").select(F.greatest("a", "b").alias("node"),
-                                                F.least("a", "b").alias("root")).distinct(), "links")
-    state = _state(links)
-    while state[0]:
+    links = written(links.where("a != b").select(F.col("a").alias("node"), F.col("b").alias("root")), "links")
+    state = None
+    while True:
+        links = links.mapInArrow(_contract, "node long, root long")
         both = links.union(links.select("root", "node")).toDF("node", "other")
         nearest = both.groupBy("node").agg(F.min("other").alias("least"))
-        nearest = nearest.select("node", F.least("node", "least").alias("least"))
         hung = (both.where("other > node").join(nearest, "node")
-                .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct())
+                .select(F.col("other").alias("node"), F.least("node", "least").alias("other")))
         nearest = hung.groupBy("node").agg(F.min("other").alias("root"))
         moved = (hung.join(nearest, "node").where("other != root")
                  .select(F.col("other").alias("node"), "root"))
         links = written(nearest.union(moved).distinct(), "links")
         after = _state(links)
-        if after == state:
-            break
+        if after == state or not after[0]:
+            return links
         state = after
-    return links

@@ -14,11 +14,12 @@ How the links are found without comparing all pairs:
    error. Leaving out each value of a chunk in turn enumerates those errors, so
    such a pair always shares a key. At similarity 0.8, where signatures differ
    in 22 values on average, a pair shares no key with probability 1e-6.
-3. Every class under a key is compared with the key's centre only. Where that
-   leaves a key's classes in several groups, the classes outside the centre's
-   group are compared with the rest too. Pairs already in one group need no
-   comparison, so a large group of near copies costs a few links per member.
-4. Every link is confirmed on the full sets.
+3. Classes that share keys, directly or through others, form a family. Links
+   can only lie within families, and every link does.
+4. The full sets of a family's classes are compared in blocks. A block returns
+   which of its classes belong together, not their pairs, so a group of many near
+   copies costs a row or two per member. Small families share a block; a large
+   one is split into parts of bounded size that meet two by two.
 """
 
 from __future__ import annotations
@@ -37,9 +38,9 @@ from topiclake.llm.wordhash import mix, shingle_sets
 CHUNKS = 16
 WIDTH = 7
 VALUES = CHUNKS * WIDTH
-# Equal low bits are expected in 90% of the values at similarity 0.8; more than
-# 33 unequal bits of 112 then have probability 1e-8.
-MAX_UNEQUAL_BITS = 33
+# What a part of a family holds at most, on average.
+PART_SHINGLES = 200_000
+PART_CLASSES = 512
 
 _RANDOM = np.random.default_rng(7)
 _FACTOR = _RANDOM.integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -47,6 +48,7 @@ _SHIFT = _RANDOM.integers(1, 2**63, VALUES, dtype=np.uint64)
 _PLACE = _RANDOM.integers(1, 2**63, (CHUNKS, WIDTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CHUNK = _RANDOM.integers(1, 2**63, (CHUNKS, WIDTH), dtype=np.uint64)
 _BLOCK = 1 << 15
+_COLUMNS = 4096
 
 
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -101,18 +103,6 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["key", "class_id"])
 
 
-def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lowest bit of every signature value, packed into two integers."""
-    for batch in batches:
-        data, _ = flat_bytes(batch.column("signature"))
-        low = (data.view(np.uint16).reshape(-1, VALUES) & 1).astype(np.uint8)
-        packed = np.packbits(np.pad(low, ((0, 0), (0, 128 - VALUES))), axis=1).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("class_id"), batch.column("n_shingles"),
-             pa.array(packed[:, 0].copy()), pa.array(packed[:, 1].copy())],
-            ["class_id", "n_shingles", "bits_a", "bits_b"])
-
-
 def _sets(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,23 +114,60 @@ def _sets(n: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full n-gram sets reach the similarity."""
-    pairs = written(pairs, "pairs")
-    named = pairs.select("a").union(pairs.select("b")).distinct().toDF("class_id")
-    sets = written(texts.join(named, texts.doc_id == named.class_id).select("class_id", "text")
-                   .mapInArrow(_sets(n), "class_id long, shingles array<long>"), "shingles")
-    both = (pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
-            .withColumn("common", F.size(F.array_intersect("set_a", "set_b"))))
-    return both.where(100 * F.col("common") >= percent * (F.size("set_a") + F.size("set_b") - F.col("common"))
-                      ).select("a", "b")
+def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first one it is linked with through any chain, or itself."""
+    sizes = np.array([len(x) for x in sets])
+    items, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(items, kind="stable")
+    items, owners = items[order], owners[order]
+    starts = np.flatnonzero(np.append(True, items[1:] != items[:-1]))
+    repeats = np.diff(np.append(starts, len(items)))
+    # Only items that sets share matter for their intersections.
+    owners = owners[np.repeat(repeats > 1, repeats)]
+    columns = np.repeat(np.arange(int((repeats > 1).sum())), repeats[repeats > 1])
+    common = np.zeros((len(sets), len(sets)))
+    for at in range(0, int(columns[-1]) + 1 if len(columns) else 0, _COLUMNS):
+        low, high = np.searchsorted(columns, (at, at + _COLUMNS))
+        present = np.zeros((len(sets), _COLUMNS), np.float32)
+        present[owners[low:high], columns[low:high] - at] = 1
+        common += present @ present.T
+    links = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    first = np.arange(len(sets))
+    while True:
+        nearer = np.where(links, first, len(sets)).min(axis=1)
+        nearer = np.minimum(nearer, first)[np.minimum(nearer, first)]
+        if (nearer == first).all():
+            return first
+        first = nearer
+
+
+def _block_links(percent: int):
+    def run(block: pa.Table) -> pa.Table:
+        block = block.sort_by("class_id")
+        ids = block.column("class_id").to_numpy()
+        values = block.column("shingles").combine_chunks()
+        first = linked_sets(np.split(values.flatten().to_numpy(), np.cumsum(values.value_lengths().to_numpy())[:-1]),
+                            percent)
+        apart = first != np.arange(len(ids))
+        return pa.table([pa.array(ids[first[apart]]), pa.array(ids[apart])], ["a", "b"])
+    return run
 
 
-def _alike(a: str, b: str, percent: int):
-    """Whether sizes and signature bits leave two classes a chance to be similar."""
-    sizes = [F.col(f"{x}.n_shingles") for x in (a, b)]
-    unequal = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("bits_a", "bits_b"))
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (unequal <= MAX_UNEQUAL_BITS)
+def _in_blocks(families: DataFrame) -> DataFrame:
+    """Deal classes (``class_id``, ``family``, ``n_shingles``) to blocks in which all their family's pairs meet."""
+    sizes = families.groupBy("family").agg(F.sum("n_shingles").alias("items"), F.count("*").alias("classes"))
+    parts = F.ceil(F.greatest(F.col("items") / PART_SHINGLES, F.col("classes") / PART_CLASSES))
+    sizes = written(sizes.withColumn("parts", parts), "families")
+    small = sizes.where("parts = 1").agg(F.sum("items"), F.sum("classes")).first()
+    bundles = 1 + max((small[0] or 0) // PART_SHINGLES, (small[1] or 0) // PART_CLASSES)
+    dealt = families.join(sizes.select("family", "parts"), "family").withColumn(
+        "part", F.pmod(F.xxhash64("class_id"), "parts"))
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), F.col("part")))
+    return dealt.withColumn("other", F.explode(others)).select(
+        "class_id",
+        F.when(F.col("parts") > 1, F.col("family")).otherwise(-1 - F.pmod(F.xxhash64("family"), F.lit(bundles))).alias("unit"),
+        F.least("part", "other").alias("left_part"), F.greatest("part", "other").alias("right_part"))
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -168,30 +195,14 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
 
     keys = classes.select("class_id", "signature").mapInArrow(_keys, "key long, class_id long")
     centres = keys.groupBy("key").agg(F.min("class_id").alias("centre"), F.count("*").alias("members"))
-    members = written(keys.join(centres.where("members > 1"), "key").select("key", "centre", "class_id"),
-                      "members")
-    bits = written(classes.select("class_id", "n_shingles", "signature").mapInArrow(
-        _bits, "class_id long, n_shingles long, bits_a long, bits_b long")
-        .join(members.select("class_id").distinct(), "class_id"), "bits")
-
-    spokes = members.where("class_id != centre").select(F.col("centre").alias("a"), F.col("class_id").alias("b"))
-    spokes = (spokes.distinct().join(bits.alias("x"), F.col("a") == F.col("x.class_id"))
-              .join(bits.alias("y"), F.col("b") == F.col("y.class_id"))
-              .where(_alike("x", "y", percent)).select("a", "b"))
-    links = written(_confirmed(spokes, docs, n, percent), "links")
-
-    groups = connected_components(links)
-    rooted = written(members.join(groups, members.class_id == groups.node, "left")
-                     .join(groups.toDF("centre_node", "centre_root"), F.col("centre") == F.col("centre_node"), "left")
-                     .select("key", "class_id", F.coalesce("root", "class_id").alias("group_id"),
-                             F.coalesce("centre_root", "centre").alias("main_id")), "rooted")
-    outside = rooted.where("group_id != main_id").join(bits, "class_id").alias("x")
-    mixed = rooted.join(outside.select("key").distinct(), "key").join(bits, "class_id").alias("y")
-    rest = (outside.join(mixed, (F.col("x.key") == F.col("y.key")) & (F.col("x.group_id") != F.col("y.group_id"))
-                         & _alike("x", "y", percent))
-            .select(F.least("x.class_id", "y.class_id").alias("a"), F.greatest("x.class_id", "y.class_id").alias("b"))
-            .distinct())
-    links = links.union(_confirmed(rest.join(links, ["a", "b"], "left_anti"), docs, n, percent))
+    shared = keys.join(centres.where("members > 1"), "key")
+    families = connected_components(shared.select(F.col("centre").alias("a"), F.col("class_id").alias("b")))
+    families = families.union(families.select("root", "root").distinct()).toDF("class_id", "family")
+    families = written(families.join(classes.select("class_id", "n_shingles"), "class_id"), "members")
+    sets = written(docs.join(families, docs.doc_id == families.class_id).select("class_id", "text")
+                   .mapInArrow(_sets(n), "class_id long, shingles array<long>"), "shingles")
+    links = (_in_blocks(families).join(sets, "class_id").groupBy("unit", "left_part", "right_part")
+             .applyInArrow(_block_links(percent), "a long, b long"))
 
     groups = connected_components(links)
     roots = classes.join(groups, classes.class_id == groups.node, "left").select(

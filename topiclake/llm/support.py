@@ -84,11 +84,11 @@ def spread_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner",
     """
     counts = rows.groupBy(key).agg(F.count("*").alias("n"))
     hot = written(counts.join(F.broadcast(counts.agg(F.sum("n").alias("total"))), F.col("n") >= share * F.col("total"))
-                  .select(F.col(key).alias("hot_key"), F.lit(parts).alias("parts")), "hot-keys")
+                  .select(F.col(key).alias("hot_key"), F.lit(parts).alias("hot_parts")), "hot-keys")
     dealt = (rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("hot_key")), "left")
-             .withColumn("part", F.coalesce(F.pmod(F.xxhash64(*rows.columns), "parts"), F.lit(0)))
-             .drop("hot_key", "parts"))
+             .withColumn("hot_part", F.coalesce(F.pmod(F.xxhash64(*rows.columns), "hot_parts"), F.lit(0)))
+             .drop("hot_key", "hot_parts"))
     repeated = (table.join(F.broadcast(hot), F.col(key) == F.col("hot_key"), "left")
-                .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)))
-                .drop("hot_key", "parts"))
-    return dealt.join(repeated, [key, "part"], how).drop("part")
+                .withColumn("hot_part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("hot_parts", F.lit(1)) - 1)))
+                .drop("hot_key", "hot_parts"))
+    return dealt.join(repeated, [key, "hot_part"], how).drop("hot_part")
