@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from envelope import log, record
-from topiclake.operators.decode import decode_messages, decode_orders, decode_persons
+from topiclake.operators.decode import decode_messages, decode_orders, decode_persons, key_as_id
 
 # Raw order values, made up for the test (some deliberately broken), and the expected (kind, reason, order_id, name, description, person_id).
 ORDER_CASES = [
@@ -29,6 +30,14 @@ ORDER_CASES = [
     ('{"id":"000"}', ("upsert", None, 0, None, None, None)),
     ('{"id":"99999999999999999999999"}', ("bad", "bad_field", None, None, None, None)),
     (' \n{"id":-3}\t', ("upsert", None, -3, None, None, None)),
+    ('{"id":5}]', ("bad", "malformed", None, None, None, None)),
+    ('{"id":5}] junk', ("bad", "malformed", None, None, None, None)),
+    ('[1] x', ("bad", "malformed", None, None, None, None)),
+    ('12 34', ("bad", "malformed", None, None, None, None)),
+    ('1, "v": {"id":5}', ("bad", "malformed", None, None, None, None)),
+    ('12', ("bad", "not_object", None, None, None, None)),
+    ('null', ("bad", "not_object", None, None, None, None)),
+    ('{"id":1,"id":2}', ("upsert", None, 2, None, None, None)),
     (b'{"id":5,"name":"\xff"}', ("bad", "malformed", None, None, None, None)),
 ]
 
@@ -72,3 +81,11 @@ def test_decode_messages(spark):
     assert (rows[4].valid, rows[4].reason) == (False, "null_value")
     assert (rows[5].valid, rows[5].reason) == (False, "empty")
     assert (rows[6].valid, rows[6].reason) == (False, "not_object")
+
+
+@pytest.mark.parametrize("key,expected", [
+    ("42", 42), ("-3", -3), ("0" * 30 + "42", 42), ("-2147483648", -2147483648), ("2147483648", None),
+    ("99999999999", None), ("000", 0), ("4x", None), ("-", None), ("", None), ("7\n", None), (None, None)])
+def test_record_key_as_id(spark, key, expected):
+    row = spark.createDataFrame([(key,)], "key string").select(key_as_id(F.col("key")).alias("id")).first()
+    assert row.id == expected

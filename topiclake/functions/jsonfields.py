@@ -29,10 +29,11 @@ def parse_value(df: DataFrame, value: str = "value", keep: list[str] | None = No
     trimmed = F.btrim(text, F.lit(" \t\n\r"))
     staged = df.select(
         *keep,
-        F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("_v"),
-        # A JSON value starting with a brace is an object. The parser stops
-        # after the first value; wrapped in brackets, the text must read as
-        # an array of exactly one element, so nothing may follow the object.
+        # The parser stops after the first value. As the only field of an object
+        # and the only element of an array, the text can have nothing after it.
+        F.when(F.is_valid_utf8(text), F.try_variant_get(
+            F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")).alias("_v"),
+        # A JSON value starting with a brace is an object.
         trimmed.startswith("{").alias("_object"),
         (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1).alias("_closed"),
         (F.octet_length(F.col(value)) == 0).alias("_empty"),
@@ -40,9 +41,8 @@ def parse_value(df: DataFrame, value: str = "value", keep: list[str] | None = No
     )
     reason = (F.when(F.col("_null"), F.lit(None).cast("string"))
               .when(F.col("_empty"), F.lit("empty"))
-              .when(F.col("_v").isNull(), F.lit("malformed"))
-              .when(~F.col("_object"), F.lit("not_object"))
-              .when(~F.coalesce(F.col("_closed"), F.lit(False)), F.lit("malformed")))
+              .when(F.col("_v").isNull() | ~F.coalesce(F.col("_closed"), F.lit(False)), F.lit("malformed"))
+              .when(~F.col("_object"), F.lit("not_object")))
     return staged.select(*keep, "_null", F.when(reason.isNull(), F.col("_v")).alias("_v"), reason.alias("_reason"))
 
 

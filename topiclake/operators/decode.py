@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topiclake.functions.jsonfields import (
-    extract_fields, int_ok, int_present, int_result, parse_value, string_ok)
+    INT32_MAX, INT32_MIN, extract_fields, int_ok, int_present, int_result, parse_value, string_ok)
 from topiclake.sources.topics import utf8_text
 
 
@@ -98,9 +98,14 @@ def decode_orders(df: DataFrame) -> DataFrame:
 
 
 def key_as_id(key_text: Column) -> Column:
-    """A record key holding an id as decimal text, as an int; null otherwise."""
-    as_long = F.when(F.regexp_like(key_text, F.lit(r"\A[0-9]{1,18}\z")), key_text.try_cast("bigint"))
-    return F.when(as_long <= 2147483647, as_long.cast("int"))
+    """A record key holding a 32-bit id as decimal text, as an int; null otherwise.
+
+    A minus sign and any number of leading zeros are fine.
+    """
+    digits = F.regexp_extract(key_text, r"\A-?0*([0-9]{1,10})\z", 1)
+    as_long = F.when(digits != "", digits.try_cast("bigint"))
+    signed = F.when(key_text.startswith("-"), -as_long).otherwise(as_long)
+    return F.when(signed.between(INT32_MIN, INT32_MAX), signed.cast("int"))
 
 
 def json_fields(df: DataFrame) -> DataFrame:

@@ -9,15 +9,15 @@ from topiclake.operators import bills as B
 from topiclake.operators.decode import decode_orders, decode_persons
 from topiclake.operators.tables import ID_ORDER, PERSON_COLS, latest_by_id, live_orders, live_persons, with_payload_id
 from topiclake.plans._io import output_dir, topic, write_lines, write_table
-from topiclake.sources.topics import one_per_position, spread
+from topiclake.sources.topics import one_per_position
 
 
 def persons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live_persons(decode_persons(spread(topic(spark, tables_dir, "person"))))
+    return live_persons(decode_persons(topic(spark, tables_dir, "person")))
 
 
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live_orders(decode_orders(spread(topic(spark, tables_dir, "command"))))
+    return live_orders(decode_orders(topic(spark, tables_dir, "command")))
 
 
 def bills(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     table.
     """
     base = output_dir(spark, "bills", tables_dir)
-    state = latest_by_id(decode_persons(spread(topic(spark, tables_dir, "person"))), "person_id", PERSON_COLS,
+    state = latest_by_id(decode_persons(topic(spark, tables_dir, "person")), "person_id", PERSON_COLS,
                          keep_deleted=True)
     live = state.where(F.col("kind") == "upsert").drop("kind")
     table = write_table(spark, B.build_bills(live, orders(spark, tables_dir)), base + "/table")
@@ -60,7 +60,7 @@ def person_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def persons_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    owners = orders(spark, tables_dir).where(F.col("person_id").isNotNull()).select("person_id")
+    owners = orders(spark, tables_dir).where(F.col("person_id").isNotNull()).select("person_id").distinct()
     return (persons(spark, tables_dir).join(owners, "person_id", "left_anti")
             .select("person_id", "first_name", "last_name", "email"))
 

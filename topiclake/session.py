@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import SparkSession
 
 # Version of the layout of checkpoints, changelogs and state tables.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 # Settings a job on a large cluster wants: adaptive execution re-plans joins
 # and partition counts at run time and splits skewed shuffle partitions; the
@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A JSON object that repeats a field name is read with the last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

@@ -63,26 +63,9 @@ def one_per_position(df: DataFrame, *columns: str) -> DataFrame:
     """
     keep = list(dict.fromkeys([c for c in POSITION if c in df.columns] + list(columns)))
     key = [c for c in POSITION if c in df.columns]
-    return df.select(*keep).dropDuplicates(key)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch read over all cores when its files give fewer splits than that.
-
-    A small table stored as one Parquet row group is read by one task, and
-    the per-row decoding that follows would run in that task alone. A large
-    input already has more splits than cores and is left as it is, so this
-    adds no shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (Spark Connect) keep the read as it is
-        return df
-    return df if splits >= cores else df.repartition(cores)
+    kept = df.select(*keep)
+    # Dealt by position first, rows are sorted once, after the shuffle.
+    return (kept if df.isStreaming else kept.repartition(*key)).dropDuplicates(key)
 
 
 def utf8_text(col: Column) -> Column:
@@ -99,11 +82,15 @@ def type_id(headers: Column, name: str = "__TypeId__") -> Column:
 def publish(records: DataFrame, path: str) -> None:
     """Append records to a topic folder, as a producer appends to a log.
 
-    ``records`` carries at least topic, key and value; the folder keeps the
-    broker columns so readers treat it like any other topic table.
+    ``records`` carries topic, key, value and the position and time of the
+    record each was made from. They become the new record's own, so the folder
+    reads like any other topic table, and records published again by a repeated
+    run are recognised as copies.
     """
-    cols = [c for c in ("key", "value", "topic", "source_partition", "source_offset") if c in records.columns]
-    records.select(*cols).write.mode("append").parquet(path)
+    records.select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "topic", "partition",
+        "offset", "timestamp", F.lit(0).alias("timestampType"),
+        F.lit(None).cast(ENVELOPE["headers"].dataType).alias("headers")).write.mode("append").parquet(path)
 
 
 def publish_kafka(records: DataFrame, servers: str) -> None:

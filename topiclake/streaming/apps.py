@@ -18,9 +18,15 @@ from topiclake.sources.topics import read_topic_stream
 from topiclake.streaming import jobs as J
 from topiclake.streaming.changelog import compact_changes, read_changes
 
+# Bounds what a first run over a long backlog takes in at once.
+MAX_FILES = 1000
+
 
 def _stream(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    return read_topic_stream(spark, tables_dir, f"{TOPIC_TABLES[topic]}.parquet")
+    # A pattern matches a table that is one file as well as a folder of files,
+    # and files added later; a plain path to a single file cannot be streamed.
+    return read_topic_stream(spark, f"{tables_dir.rstrip('/')}/{TOPIC_TABLES[topic]}.parque[t]",
+                             max_files_per_trigger=MAX_FILES)
 
 
 def relay_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 BATCH = "batch_id"
 
 
+def _nothing_written(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows; a retried batch replaces its own folder only."""
     df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
@@ -18,7 +22,9 @@ def read_changes(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batches of a changelog, with their ``batch_id``; empty if none was written."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _nothing_written(error):
+            raise
         return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
 
 
@@ -42,11 +48,14 @@ def read_state(spark: SparkSession, path: str, batch_id: int, schema: str) -> Da
     """
     try:
         return spark.read.schema(schema).parquet(f"{path}/{BATCH}={batch_id - 1}")
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if not _nothing_written(error):
+            raise
     try:
         versions = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _nothing_written(error):
+            raise
         return spark.createDataFrame([], schema)
     previous = versions.where(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
     if previous is None:

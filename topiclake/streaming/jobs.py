@@ -22,7 +22,7 @@ from topiclake.operators.logs import OFFSET_BLOCK
 from topiclake.operators.tables import ORDER_COLS, PERSON_COLS, latest_by_key, latest_of, with_payload_id
 from topiclake.operators.words import count_words, number_occurrences, text_records, tokenize
 from topiclake.plans.messages import info_value, infos, relay_lines
-from topiclake.sources.topics import one_per_position, spread
+from topiclake.sources.topics import one_per_position
 from topiclake.streaming import keyed_state as K
 from topiclake.streaming.changelog import compact_changes, read_changes, read_state, read_version, write_batch
 
@@ -216,7 +216,6 @@ def start_bills(persons: DataFrame, orders: DataFrame, root: str, once: bool = T
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = spread(batch)
         p_rows = decode_persons(batch.where(F.col("topic") == "person")).persist()
         o_rows = decode_orders(batch.where(F.col("topic") == "command")).persist()
         p_prev, p_new = _advance(spark, f"{root}/state/persons", batch_id, PERSON_STATE, p_rows,
@@ -303,7 +302,6 @@ def start_bills_by_key(persons: DataFrame, orders: DataFrame, root: str, once: b
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = spread(batch)
         p_rows = decode_persons(batch.where(F.col("topic") == "person")).persist()
         o_rows = decode_orders(batch.where(F.col("topic") == "command")).persist()
         p_prev, p_new = _advance_by_key(spark, f"{root}/state/persons", batch_id, PERSON_KEY_STATE, p_rows,
@@ -337,7 +335,7 @@ def start_order_counts(orders: DataFrame, root: str, once: bool = True) -> Strea
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = decode_orders(spread(batch)).persist()
+        rows = decode_orders(batch).persist()
         prev, new = _advance(spark, f"{root}/state/orders", batch_id, ORDER_STATE, rows, "order_id", ORDER_COLS)
         touched = with_payload_id(rows, "order_id").select("order_id").distinct()
         minus = _live(prev).join(touched, "order_id").where(F.col("person_id").isNotNull()).select(
