@@ -163,9 +163,10 @@ def _is_article(path: list[str]) -> bool:
 def _varied(page: list, furniture: list, choose: random.Random) -> list[tuple[list[str], list[str], int]]:
     """A labelled page with its article in another container and furniture inserted."""
     container = choose.choice(OTHER_CONTAINERS)
+    sure = choose.choice([i for i, (*_, label) in enumerate(page) if label])
     out = []
-    for path, features, label in page:
-        if label and choose.random() < 0.05:
+    for i, (path, features, label) in enumerate(page):
+        if i == sure or label and choose.random() < 0.05:
             place = choose.choice(FURNITURE)
             for _ in range(choose.randint(1, 3)):
                 inner = choose.choice(([], ["p"], ["div"], ["li"], ["ul", "li"]))
