@@ -244,7 +244,8 @@ def learn_pages(pages: DataFrame) -> PageModel:
          (["html", "body", "article", "p"], ["length 8"], 1), (["html", "body", "footer"], ["length 6"], 0)]] * 50
     choose = random.Random(5)
     texts = [features for page in labelled for _, features, _ in page]
-    return _fit(labelled + [_varied(page, texts, choose) for page in labelled * 2])
+    rounds = -(-2 * TRAINING_PAGES // len(labelled))
+    return _fit(labelled + [_varied(page, texts, choose) for page in labelled * rounds])
 
 
 def article_blocks(blocks: list[Block], model: PageModel) -> list[Block]:
