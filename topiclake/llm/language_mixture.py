@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclake.llm.support import flat_bytes, read_table, slices
-from topiclake.llm.wordhash import NOT_ALPHANUMERIC, mix, word_spans
+from topiclake.llm.wordhash import NOT_ALPHANUMERIC, mix, word_hashes, word_spans
 
 FEATURES = 1 << 16
 LENGTHS = (1, 2, 3, 4)
@@ -32,10 +32,16 @@ _SEPARATORS = NOT_ALPHANUMERIC.copy()
 _SEPARATORS[48:58] = True
 
 
-def _ngrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed byte n-grams of all words, each word's bounds in them, and each row's in the words."""
-    starts, ends, rows = word_spans(data, bounds, _SEPARATORS)
-    lengths = ends - starts + 2
+def _ngrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed byte n-grams of every different word, worked out once however often it occurs.
+
+    Returns the n-grams of all different words, each one's bounds in them, which
+    of them each word of the texts is, and the rows' bounds in the latter.
+    """
+    hashes, rows = word_hashes(data, bounds, _SEPARATORS)
+    starts, ends, _ = word_spans(data, bounds, _SEPARATORS)
+    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    starts, lengths = starts[first], ends[first] - starts[first] + 2
     offsets = np.cumsum(lengths) - lengths
     size = int(lengths.sum())
     # Words side by side, each between two blanks.
@@ -50,25 +56,25 @@ def _ngrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
         key = key * np.uint64(256) + letters[n - 1: n - 1 + size]
         fits = left >= n if n > 1 else inner
         grams[fits, k] = (mix(key[fits] + np.uint64(n << 40)) >> np.uint64(48)).astype(np.int64)
-    return grams, offsets, rows
+    return grams, offsets, which, rows
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             languages = part.column("lang").dictionary_encode()
-            codes = languages.indices.to_numpy()
-            grams, offsets, rows = _ngrams(*flat_bytes(part.column("text")))
+            grams, offsets, which, rows = _ngrams(*flat_bytes(part.column("text")))
             if not len(offsets):
                 continue
-            words = np.repeat(codes, np.diff(rows))
-            per_gram = np.repeat(words, np.diff(np.append(offsets, len(grams))))
-            counts = np.bincount((per_gram[:, None] * (FEATURES + 1) + grams).ravel())
-            keys = np.flatnonzero(counts)
-            real = keys[keys % (FEATURES + 1) < FEATURES]
-            yield pa.RecordBatch.from_arrays([
-                languages.dictionary.take(pa.array(real // (FEATURES + 1))),
-                pa.array(real % (FEATURES + 1)), pa.array(counts[real])], ["lang", "feature", "n"])
+            spoken = np.repeat(languages.indices.to_numpy(), np.diff(rows))
+            lengths = np.diff(np.append(offsets, len(grams)))
+            for code, language in enumerate(languages.dictionary.to_pylist()):
+                uses = np.repeat(np.bincount(which[spoken == code], minlength=len(offsets)), lengths * len(LENGTHS))
+                counts = np.bincount(grams.ravel(), uses, FEATURES + 1)[:FEATURES].astype(np.int64)
+                found = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([language] * len(found), pa.string()), pa.array(found), pa.array(counts[found])],
+                    ["lang", "feature", "n"])
 
 
 @dataclass
@@ -135,11 +141,11 @@ def _predict(model):
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 letters = pc.match_substring_regex(pc.fill_null(part.column("text"), ""), r"\p{L}").to_pylist()
-                grams, offsets, rows = _ngrams(*flat_bytes(part.column("text")))
+                grams, offsets, which, rows = _ngrams(*flat_bytes(part.column("text")))
                 sums = np.zeros((len(grams), len(languages)), np.float32)
                 for k in range(grams.shape[1]):
                     sums += weights[grams[:, k]]
-                words = np.add.reduceat(sums, offsets).astype(np.float64) if len(offsets) else sums
+                words = np.add.reduceat(sums, offsets).astype(np.float64)[which] if len(offsets) else sums
                 best, score, shares = [], [], []
                 for has_letters, a, b in zip(letters, rows[:-1], rows[1:]):
                     known = has_letters and a < b and len(languages) > 0
