@@ -4,10 +4,10 @@ from pyspark.sql import functions as F
 
 from envelope import log, record
 from topiclake.operators.bills import person_orders
-from topiclake.plans.messages import publish_text, relay
+from topiclake.plans.messages import publish_relay, publish_text, relay
 from topiclake.session import job_dir
 from topiclake.sources.topics import one_per_position, read_topic
-from topiclake.streaming.apps import relay_stream, word_count_stream
+from topiclake.streaming.apps import relay_stream, stream_application_lines, word_count_stream
 from topiclake.plans.words import word_count
 
 
@@ -49,3 +49,42 @@ def test_one_person_owning_most_orders(spark):
     counts = {r.person_id: r["count"] for r in rows.groupBy("person_id").agg(F.count("order_id").alias("count")).collect()}
     assert counts == {1: 97, 2: 2, 3: 0, 4: 0}
     assert rows.count() == 101
+
+
+def test_published_texts_are_printed_once_each(spark, scratch):
+    _add(spark, scratch, "text", "text_records", range(7))
+    for _ in range(2):
+        assert _rows(publish_relay(spark, scratch)) == [(f"Message reçu: word{o % 3} again {o}",) for o in
+                                                        sorted(range(7), key=lambda o: (o % 3, o))]
+
+
+def test_consumers_print_only_new_lines_after_a_restart(spark, scratch):
+    # texts and persons made up for the test
+    def arrive(offset, text):
+        for topic, table, key, value in (
+                ("simple", "simple_records", None, text),
+                ("text", "text_records", None, text),
+                ("object", "message_records", None, f'{{"message": "{text}", "author": null}}'),
+                ("person", "person_records", "7", f'{{"id": 7, "firstName": "Ann", "email": "{text}"}}'),
+                ("command", "order_records", "5", f'{{"id": {offset}, "name": "pen", "personId": 7}}')):
+            log(spark, [record(topic, offset, key, value)]).coalesce(1).write.mode("append").parquet(
+                f"{scratch}/{table}.parquet")
+
+    arrive(1, "a b")
+    assert stream_application_lines(spark, scratch).count() == 5
+    arrive(2, "b c")
+    lines = {r[:3]: r.line for r in stream_application_lines(spark, scratch).collect()}
+    assert lines == {
+        ("simple-consumer", "simple", "0:1"): "Message reçu: a b",
+        ("simple-consumer", "simple", "0:2"): "Message reçu: b c",
+        ("text-consumer", "words", "a"): "a (1)",
+        ("text-consumer", "words", "b"): "b (2)",
+        ("text-consumer", "words", "c"): "c (1)",
+        ("object-consumer", "infos", "0:1"): "MessageInfo{message='a b', author='null', size=3}",
+        ("object-consumer", "infos", "0:2"): "MessageInfo{message='b c', author='null', size=3}",
+        ("bill-consumer", "bill", "7"):
+            '{"person":{"id":7,"firstName":"Ann","lastName":null,"email":"b c"},"commands":'
+            '[{"id":1,"name":"pen","description":null},{"id":2,"name":"pen","description":null}]}'}
+    root = job_dir(spark, "consumer-application", scratch)
+    printed = [r.value for r in spark.read.option("recursiveFileLookup", "true").text(f"{root}/text-consumer/lines").collect()]
+    assert sorted(printed) == ["a (1)", "b (1)", "b (2)", "c (1)"]

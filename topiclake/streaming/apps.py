@@ -12,11 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topiclake.plans.messages import relay_lines
 from topiclake.schemas import TOPIC_TABLES
 from topiclake.session import job_dir
-from topiclake.sources.topics import read_topic_stream
+from topiclake.sources.topics import one_per_position, read_topic_stream
 from topiclake.streaming import jobs as J
-from topiclake.streaming.changelog import compact_changes, read_changes
+from topiclake.streaming.changelog import BATCH, compact_changes, read_changes
 
 # Bounds what a first run over a long backlog takes in at once.
 MAX_FILES = 1000
@@ -114,33 +115,52 @@ def application_topics(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [words, info, bills])
 
 
-def consumer_application(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Four consumer groups print the simple, words, infos and bill topics as lines.
+def _published(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A topic that the stream application publishes, as a stream; empty if nothing was published yet."""
+    return (spark.readStream.schema(f"{schema}, {BATCH} bigint").option("basePath", folder)
+            .option("maxFilesPerTrigger", str(MAX_FILES)).parquet(f"{folder[:-1]}[{folder[-1]}]")
+            .withColumnRenamed(BATCH, "published"))
+
 
-    The simple topic is relayed as 'Message reçu: ...'; the words, infos and
-    bill topics come from the stream application over the same tables and
-    are printed as 'word (count)', as the info object, and as the bill JSON.
-    Each group keeps its own checkpoint, so a restart prints only new records.
+def stream_application_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line that four consumer groups print of the simple, words, infos and bill topics.
+
+    The stream application publishes the last three. Each group reads its topic
+    as a stream under its own checkpoint, so a restart prints only lines of new
+    or changed records. The result has the newest line per record: the record's
+    'partition:offset' in the simple and infos topics, its key in the others.
     """
-    root = job_dir(spark, "consumer-application", tables_dir)
-    relay = relay_stream(spark, tables_dir).select(
-        F.lit("relay-reader").alias("group_id"), F.lit("simple").alias("topic"), "line")
-    published = stream_application(spark, tables_dir)
-    words = published.where(F.col("topic") == "words").select(
-        F.lit("words-printer").alias("group_id"), "topic", F.format_string("%s (%s)", "key", "value").alias("line"))
+    stream_application(spark, tables_dir)
+    topics = job_dir(spark, "stream-application", tables_dir)
+    position = F.concat_ws(":", "partition", "offset").alias("record")
+    kept = F.lit(False).alias("deleted")
+
+    simple = relay_lines(one_per_position(_stream(spark, tables_dir, "simple"), "value")).select(
+        position, "line", kept, F.lit(0).cast("bigint").alias("published"))
+    words = _published(spark, f"{topics}/word-count/words", "key string, value string, deleted boolean").select(
+        F.col("key").alias("record"), F.format_string("%s (%s)", "key", "value").alias("line"), "deleted", "published")
     info = F.from_json("value", "message string, author string, size int")
-    infos = published.where(F.col("topic") == "infos").select(
-        F.lit("infos-printer").alias("group_id"), "topic",
-        F.format_string("MessageInfo{message='%s', author='%s', size=%s}",
-                        info["message"], info["author"], info["size"]).alias("line"))
-    bill_doc = F.from_json("value", "person struct<id:int,firstName:string,lastName:string,email:string>, "
-                                    "commands array<struct<id:int,name:string,description:string,personId:int>>")
-    bills = published.where(F.col("topic") == "bill").select(
-        F.lit("bill-printer").alias("group_id"), "topic",
-        F.to_json(F.struct(bill_doc["person"].alias("person"),
-                           F.transform(bill_doc["commands"], lambda c: c.dropFields("personId")).alias("commands")),
-                  {"ignoreNullFields": "false"}).alias("line"))
-    lines = reduce(DataFrame.unionByName, [relay, words, infos, bills])
-    lines.select("group_id", "line").write.mode("overwrite").partitionBy("group_id").text(f"{root}/lines")
-    return lines
+    infos = _published(spark, f"{topics}/message-info/infos", "partition int, offset bigint, value string").select(
+        position, F.format_string("MessageInfo{message='%s', author='%s', size=%s}",
+                                  info["message"], info["author"], info["size"]).alias("line"), kept, "published")
+    bill = F.from_json("value", "person struct<id:int,firstName:string,lastName:string,email:string>, "
+                                "commands array<struct<id:int,name:string,description:string,personId:int>>")
+    bills = _published(spark, f"{topics}/bills/bills", "key string, value string, deleted boolean").select(
+        F.col("key").alias("record"),
+        F.to_json(F.struct(bill["person"].alias("person"),
+                           F.transform(bill["commands"], lambda c: c.dropFields("personId")).alias("commands")),
+                  {"ignoreNullFields": "false"}).alias("line"), "deleted", "published")
 
+    root = job_dir(spark, "consumer-application", tables_dir)
+    groups = [("simple-consumer", "simple", simple), ("text-consumer", "words", words),
+              ("object-consumer", "infos", infos), ("bill-consumer", "bill", bills)]
+    for query in [J.start_printer(records, f"{root}/{group}", group) for group, _, records in groups]:
+        J.run(query)
+    return reduce(DataFrame.unionByName, [
+        J.printed_lines(spark, f"{root}/{group}").select(F.lit(group).alias("group_id"), F.lit(topic).alias("topic"),
+                                                         "record", "line") for group, topic, _ in groups])
+
+
+def consumer_application(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consumers' current lines by group and topic; see :func:`stream_application_lines`."""
+    return stream_application_lines(spark, tables_dir).select("group_id", "topic", "line")

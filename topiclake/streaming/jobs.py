@@ -403,3 +403,30 @@ def running_word_count_table(spark: SparkSession, root: str) -> DataFrame:
     return read_changes(spark, f"{root}/counts",
                         "partition int, offset bigint, pos int, word string, running_count bigint").drop("batch_id")
 
+
+# -- console lines ---------------------------------------------------------------
+
+PRINTED_SCHEMA = "record string, line string, deleted boolean, published bigint"
+
+
+def start_printer(records: DataFrame, root: str, group: str, once: bool = True) -> StreamingQuery:
+    """Print a topic's records as lines under one consumer group.
+
+    ``records`` has ``record`` (what identifies it in its topic), ``line``,
+    ``deleted`` and ``published`` (a later version of a record has a greater
+    number). The group's position is the query's checkpoint, so a restart
+    prints only what was published since.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(batch.select("record", "line", "deleted", "published"), f"{root}/table", batch_id)
+        batch.where(~F.col("deleted")).select("line").write.mode("overwrite").text(f"{root}/lines/{batch_id}")
+        batch.unpersist()
+    return _start(records, root, group, sink, "append", once)
+
+
+def printed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The newest line a group printed of each record, without records deleted since."""
+    last = read_changes(spark, f"{root}/table", PRINTED_SCHEMA).groupBy("record").agg(
+        F.max_by(F.struct("line", "deleted"), "published").alias("last"))
+    return last.where(~F.col("last.deleted")).select("record", "last.line")
