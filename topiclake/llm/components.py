@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from topiclake.llm.support import written
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node hangs on a single root, and no root on anything."""
+    ends = links.select("node", F.lit(1).alias("hangs")).union(links.select("root", F.lit(0)))
+    seen = ends.groupBy("node").agg(F.sum("hangs").alias("roots"), F.min("hangs").alias("least"))
+    return seen.where("roots > 1 or (roots = 1 and least = 0)").count() == 0
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,8 +53,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     the number of steps grows with the logarithm of the longest chain. Nothing
     is collected.
     """
-    links = written(links.where("a != b").select(F.col("a").alias("node"), F.col("b").alias("root")), "links")
-    state = None
+    # Links that a task already implies by others need not be written.
+    links = written(links.where("a != b").select("a", "b").mapInArrow(_contract, "node long, root long"), "links")
     while True:
         links = links.mapInArrow(_contract, "node long, root long")
         both = links.union(links.select("root", "node")).toDF("node", "other")
@@ -62,7 +65,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = (hung.join(nearest, "node").where("other != root")
                  .select(F.col("other").alias("node"), "root"))
         links = written(nearest.union(moved).distinct(), "links")
-        after = _state(links)
-        if after == state or not after[0]:
+        if _is_settled(links):
             return links
-        state = after
