@@ -104,12 +104,6 @@ def test_bills_stream_keyed_state(spark, scratch, data_dir):
     assert _bills(J.bills_table(spark, root)) == _bills(bill_jobs.bills(spark, src))
 
 
-def test_order_counts_stream_keyed_state(spark, scratch, data_dir):
-    root, src = run_twice(spark, scratch, data_dir, {"command": "order_records"}, J.start_order_counts_keyed)
-    got = sorted(tuple(r) for r in J.order_counts_table(spark, root).collect())
-    assert got == sorted(tuple(r) for r in bill_jobs.order_counts_by_person(spark, src).collect())
-
-
 def test_bills_by_key_stream(spark, scratch, data_dir):
     root, src = run_twice(spark, scratch, data_dir, {"person": "person_records", "command": "order_records"},
                           J.start_bills_by_key)

@@ -62,7 +62,7 @@ def table_left_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bills_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_dir(spark, "stream-bills", tables_dir)
-    J.run(J.start_bills(_stream(spark, tables_dir, "person"), _stream(spark, tables_dir, "command"), root))
+    J.run(J.start_bills_keyed(_stream(spark, tables_dir, "person"), _stream(spark, tables_dir, "command"), root))
     return J.bills_table(spark, root)
 
 

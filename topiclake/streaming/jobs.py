@@ -328,41 +328,14 @@ def start_bills_by_key(persons: DataFrame, orders: DataFrame, root: str, once: b
 # -- order counts per owner ----------------------------------------------------
 
 def start_order_counts(orders: DataFrame, root: str, once: bool = True) -> StreamingQuery:
-    """Live orders per owner; an owner change or delete retracts the old owner's count.
-
-    Versioned Parquet state as in :func:`start_bills`; see
-    :func:`start_order_counts_keyed` for keyed state.
-    """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = decode_orders(batch).persist()
-        prev, new = _advance(spark, f"{root}/state/orders", batch_id, ORDER_STATE, rows, "order_id", ORDER_COLS)
-        touched = with_payload_id(rows, "order_id").select("order_id").distinct()
-        minus = _live(prev).join(touched, "order_id").where(F.col("person_id").isNotNull()).select(
-            "person_id", F.lit(-1).alias("d"))
-        plus = _live(new).join(touched, "order_id").where(F.col("person_id").isNotNull()).select(
-            "person_id", F.lit(1).alias("d"))
-        delta = minus.unionByName(plus).groupBy("person_id").agg(F.sum("d").alias("d")).where(F.col("d") != 0)
-        counts_prev = read_state(spark, f"{root}/state/counts", batch_id, "person_id int, orders bigint")
-        changed = (delta.join(counts_prev, "person_id", "left")
-                   .select("person_id", (F.coalesce("orders", F.lit(0)) + F.col("d")).alias("orders")))
-        counts_new = (counts_prev.join(changed.select("person_id"), "person_id", "left_anti")
-                      .unionByName(changed.where(F.col("orders") > 0)))
-        write_batch(counts_new, f"{root}/state/counts", batch_id)
-        write_batch(changed.withColumn("deleted", F.col("orders") <= 0), f"{root}/counts", batch_id)
-        rows.unpersist()
-    return _start(orders, root, "order_counts", sink, "append", once)
-
-
-def start_order_counts_keyed(orders: DataFrame, root: str, once: bool = True) -> StreamingQuery:
-    """Live orders per owner in keyed state; an owner change or delete retracts the old count."""
+    """Live orders per owner; an owner change or delete retracts the old owner's count."""
     stage1 = K.start_order_owners(orders, root, once)
 
     def stage2() -> StreamingQuery:
-        counts = K.counts_from_state(K.order_events(orders.sparkSession, root))
+        counts = K.owner_counts(K.order_events(orders.sparkSession, root))
 
         def sink(batch: DataFrame, batch_id: int) -> None:
-            write_batch(batch.select("person_id", "orders", "deleted"), f"{root}/counts", batch_id)
+            write_batch(batch, f"{root}/counts", batch_id)
         return _start(counts, root, "order_counts", sink, "update", once)
     return _staged(stage1, stage2, once)
 

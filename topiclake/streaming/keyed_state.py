@@ -5,7 +5,8 @@ re-keys through an intermediate topic:
 
 1. Order owners, keyed by order id: keeps each order's deciding record and
    emits ``add`` and ``remove`` events for the customers whose bills change
-   (the old owner loses the order, the new one gains it). Events go to a
+   (the old owner loses the order, the new one gains it), or ``change`` where
+   the owner stays. Events go to a
    Parquet folder through the file sink, which commits each micro-batch
    exactly once.
 2. Bills, keyed by person id: keeps the customer's deciding record and the
@@ -52,7 +53,7 @@ def _none(v):
 
 
 class OrderOwners(StatefulProcessor):
-    """Per order id: the deciding record; emits add/remove events on change."""
+    """Per order id: the deciding record; emits events for the owners it concerns."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState(
@@ -73,7 +74,8 @@ class OrderOwners(StatefulProcessor):
             if old_owner is not None and old_owner != new_owner:
                 events.append((old_owner, order_id, "remove", None, None, seq))
             if new_owner is not None:
-                events.append((new_owner, order_id, "add", _none(r.name), _none(r.description), seq))
+                op = "change" if new_owner == old_owner else "add"
+                events.append((new_owner, order_id, op, _none(r.name), _none(r.description), seq))
             cur = (r.kind, _none(r.name), _none(r.description), new_owner, *_order(r), seq)
         if cur is not None:
             self.last.update(cur)
@@ -109,7 +111,7 @@ class BillKeeper(StatefulProcessor):
             held = self.orders.getValue(k)
             if held is not None and held[2] >= r.seq:
                 continue
-            if r.op == "add":
+            if r.op != "remove":
                 self.orders.updateValue(k, (_none(r.name), _none(r.description), int(r.seq)))
             elif held is not None:
                 self.orders.removeKey(k)
@@ -173,39 +175,8 @@ def bills_from_state(persons: DataFrame, events: DataFrame) -> DataFrame:
         statefulProcessor=BillKeeper(), outputStructType=BILL_OUT, outputMode="Update", timeMode="None")
 
 
-class OwnerCounts(StatefulProcessor):
-    """Per person id: the orders it owns (one state entry each) and their number."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.orders = handle.getMapState("orders", "order_id int", "seq long")
-        self.count = handle.getValueState("count", "orders long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        person_id = int(key[0])
-        stored = self.count.get()
-        n = stored[0] if stored is not None else 0
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(["seq"])
-        for r in batch.itertuples(index=False):
-            k = (int(r.order_id),)
-            held = self.orders.getValue(k)
-            if held is not None and held[0] >= r.seq:
-                continue
-            if r.op == "add":
-                n += held is None
-                self.orders.updateValue(k, (int(r.seq),))
-            elif held is not None:
-                n -= 1
-                self.orders.removeKey(k)
-        self.count.update((n,))
-        yield pd.DataFrame([{"person_id": person_id, "orders": n, "deleted": n == 0}])
-
-    def close(self) -> None:
-        pass
-
-
-def counts_from_state(events: DataFrame) -> DataFrame:
-    """Live orders per owner, updated from add/remove events."""
-    _use_rocksdb(events.sparkSession)
-    return events.groupBy("person_id").transformWithStateInPandas(
-        statefulProcessor=OwnerCounts(), outputStructType="person_id int, orders long, deleted boolean",
-        outputMode="Update", timeMode="None")
+def owner_counts(events: DataFrame) -> DataFrame:
+    """Live orders per owner: each event adds or takes one, summed before the shuffle."""
+    step = F.when(F.col("op") == "add", 1).when(F.col("op") == "remove", -1).otherwise(0)
+    return (events.groupBy("person_id").agg(F.sum(step).alias("orders"))
+            .withColumn("deleted", F.col("orders") == 0))
