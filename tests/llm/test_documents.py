@@ -124,3 +124,21 @@ def test_licences_own_and_inherited(spark):
     assert {r.file_id: (r.licence, r.inherited_from) for r in rows} == {
         1: ("MIT", None), 2: ("CC-BY-4.0", "a/b"), 3: ("Apache-2.0", None), 4: (None, None), 5: ("CC-BY-4.0", None),
         6: (None, None), 7: ("MIT", "a")}
+
+
+def test_licences_of_whole_texts_relatives_and_running_text(spark):
+    whole = {licence: text for licence, text in licences.TEMPLATES if len(text) > 800}
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General "
+              "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+              "option) any later version.")
+    # made-up owners and sentences around real licence texts
+    texts = [(licence, f"{licence} of example\nCopyright 2020 A. Author\n\n{text}") for licence, text in whole.items()] + [
+        ("BSD-3-Clause", whole["BSD-3-Clause"].replace("the copyright holder nor", "the example authors nor")),
+        ("LGPL-3.0", header.format("Lesser")), ("AGPL-3.0", header.format("Affero")), ("GPL-3.0", header.format("")),
+        ("MIT", f"{_words(0, 40)} and all of it is released under the MIT License, {_words(90, 40)}"),
+        ("MPL-2.0", "// SPDX-License-Identifier: MPL-2.0\nint x;"), ("CC-BY-SA-4.0", "Text is available under CC BY-SA 4.0."),
+        (None, "She works at the MIT in a group on software."), (None, "Released under the Example License.")]
+    assert {"Apache-2.0", "BSD-2-Clause", "MIT", "GPL-3.0", "LGPL-3.0", "CC0-1.0"} <= set(whole)
+    rows = licences.scan_licences(spark.createDataFrame([(i, f"d{i}/x", t) for i, (_, t) in enumerate(texts)],
+                                                        "file_id long, path string, text string")).collect()
+    assert {r.file_id: r.licence for r in rows} == {i: licence for i, (licence, _) in enumerate(texts)}
