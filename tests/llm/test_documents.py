@@ -142,3 +142,15 @@ def test_licences_of_whole_texts_relatives_and_running_text(spark):
     rows = licences.scan_licences(spark.createDataFrame([(i, f"d{i}/x", t) for i, (_, t) in enumerate(texts)],
                                                         "file_id long, path string, text string")).collect()
     assert {r.file_id: r.licence for r in rows} == {i: licence for i, (licence, _) in enumerate(texts)}
+
+
+def test_short_terms_and_stems_match_misspelt_but_not_as_ordinary_words(spark):
+    # made-up insults and labels; "glorp" varies its endings, and "snub" is an ordinary word near "snib"
+    toxic = ["snib", "snib", "glorp", "glorpy", "glorps", "glorpish"]
+    rows = [(i, f"{_words(i * 9, 8)} {toxic[i // 2 % 6] if i % 2 else 'snub'} {_words(i * 9 + 50000, 8)}", i % 2)
+            for i in range(400)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert lexicon.terms == ["glorp", "snib$"]
+    texts = ["a snab", "a glorb", "a gorpish", "a snub", "a snibbet"]
+    found = {r.doc_id: r.terms for r in toxicity.score_toxicity(_docs(spark, texts), lexicon).collect()}
+    assert found == {0: ["snib"], 1: ["glorp"], 2: ["glorp"], 3: [], 4: []}

@@ -2,8 +2,9 @@
 
 The lexicon is learnt from labelled documents: words, and word stems whose
 endings vary, that are frequent in toxic documents and all but absent from the
-others. Long words also match with one letter wrong, missing or added: the
-lexicon's trie is intersected with Levenshtein automata, and the result is one
+others. All of them also match with one letter wrong, missing or added, unless
+clean documents use that form as a word or beginning of their own: the lexicon's
+trie is intersected with Levenshtein automata, and the result is one
 deterministic automaton that runs over all words of a batch at once.
 
 A matched term counts less where it is quoted. Terms then add up as independent
@@ -13,8 +14,8 @@ evidence to the probability that the document is toxic.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclake.llm.language_mixture import held_out
-from topiclake.llm.support import read_table, sampled, slices
+from topiclake.llm.support import read_table, sampled, slices, written
 
 MIN_PREFIX, MAX_PREFIX = 4, 16
 MIN_USES = 4
@@ -31,7 +32,6 @@ MIN_USES = 4
 MIN_RATIO = 30.0
 MIN_EVIDENCE = 16.0
 SAME_SHARE = 0.98
-FUZZY_LENGTH = 6
 FUZZY_WEIGHT = 0.6
 QUOTED_WEIGHT = 0.25
 QUOTE_WINDOW = 80
@@ -43,11 +43,20 @@ _IS_WORD = np.array([chr(c).isalnum() for c in range(1 << 16)] + [True])
 
 @dataclass
 class Lexicon:
-    """Terms with their evidence; a term ending in ``END`` is a whole word, any other a stem."""
+    """Terms with their evidence; a term ending in ``END`` is a whole word, any other a stem.
+
+    ``ordinary`` are words and beginnings of words one edit from a term that are no misspellings of it.
+    """
 
     terms: list[str]
     weights: list[float]
     prior: float
+    ordinary: list[str] = field(default_factory=list)
+
+
+def _ratio(a: int, b: int, toxic: int, clean: int) -> float:
+    """How much likelier a form with ``a`` toxic and ``b`` clean uses is in toxic documents."""
+    return (a + 0.5) / (toxic + 1) / ((b + 0.5) / (clean + 1))
 
 
 def _chosen(rows: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
@@ -56,7 +65,7 @@ def _chosen(rows: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[st
     for prefix, a, b in rows:
         uses[prefix] = a
         children[prefix[:-1]].append(prefix)
-        ratio = (a + 0.5) / (toxic + 1) / ((b + 0.5) / (clean + 1))
+        ratio = _ratio(a, b, toxic, clean)
         share = toxic / (toxic + clean)
         evidence = a * np.log(a / (a + b) / share)
         if b:
@@ -79,8 +88,8 @@ def learn_lexicon(labelled: DataFrame, max_rows: int = 20_000) -> Lexicon:
 
     At most about ``max_rows`` rows, chosen by a hash of ``doc_id``, take part;
     rows with nulls do not. Only prefixes used at least ``MIN_USES`` times in toxic
-    documents, and hardly in others, reach Spark's driver. Without rows of both
-    labels the lexicon is empty.
+    documents, and hardly in others, reach Spark's driver, and forms one edit from
+    the chosen terms. Without rows of both labels the lexicon is empty.
     """
     rows = sampled(labelled.where("doc_id is not null and text is not null and toxic in (0, 1)"), "doc_id", max_rows)
     counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
@@ -94,7 +103,7 @@ def learn_lexicon(labelled: DataFrame, max_rows: int = 20_000) -> Lexicon:
         F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("neighbours")))
     uses = (rows.select("toxic", words.alias("words")).select("toxic", F.explode(around).alias("use"))
             .select("toxic", "use.word", "use.neighbours").distinct())
-    words = uses.groupBy("word").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
+    words = written(uses.groupBy("word").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")), "words")
     totals = words.agg(F.sum("a"), F.sum("b")).first()
     prefixes = words.where(F.length("word") >= MIN_PREFIX).select("a", "b", F.explode(F.transform(
         F.sequence(F.lit(MIN_PREFIX), F.least(F.length("word"), F.lit(MAX_PREFIX))),
@@ -104,48 +113,46 @@ def learn_lexicon(labelled: DataFrame, max_rows: int = 20_000) -> Lexicon:
              .where((F.col("a") >= MIN_USES) & (F.col("a") * uses_clean >= MIN_RATIO / 2 * F.col("b") * uses_toxic)))
     chosen = _chosen([tuple(r) for r in found.collect()], uses_toxic, uses_clean)
     terms = sorted(chosen)
-    return Lexicon(terms, [chosen[t] for t in terms], float(np.log(toxic / clean)))
+    lexicon = Lexicon(terms, [chosen[t] for t in terms], float(np.log(toxic / clean)))
+    near = (words.mapInArrow(_near_forms(lexicon), "form string, a long, b long")
+            .groupBy("form").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).where("b > 0"))
+    lexicon.ordinary = sorted(form for form, a, b in near.collect() if _ratio(a, b, uses_toxic, uses_clean) < MIN_RATIO)
+    return lexicon
 
 
 class LexiconAutomaton:
-    """All words within one edit of a lexicon's long words, and its other terms exactly.
+    """All words that are, or for stems begin, within one edit of a lexicon's terms, save its ordinary forms.
 
     States are sets of (trie node, edits) pairs. They and their transitions are
     worked out when a text first needs them.
     """
 
     def __init__(self, lexicon: Lexicon):
+        # Terms grow from node 0, ordinary forms from node 1.
         self.children: list[dict[str, int]] = [{}, {}]
-        self.term: dict[int, int] = {}
-        for i, term in enumerate(lexicon.terms):
-            fuzzy = term.endswith(END) and len(term) > FUZZY_LENGTH
-            node = int(fuzzy)
-            for letter in term:
-                if letter not in self.children[node]:
-                    self.children.append({})
-                    self.children[node][letter] = len(self.children) - 1
-                node = self.children[node][letter]
-            self.term[node] = i
-        letters = sorted({letter for term in lexicon.terms for letter in term} - {END})
+        self.term = {self._grow(0, term): i for i, term in enumerate(lexicon.terms)}
+        self.fuzzy_nodes = {0, *range(2, len(self.children))}
+        self.ordinary = {self._grow(1, form) for form in lexicon.ordinary}
+        letters = sorted({letter for form in (*lexicon.terms, *lexicon.ordinary) for letter in form} - {END})
         self.letters = [None, *letters]
         self.classes = np.zeros((1 << 16) + 1, np.int64)
         for i, letter in enumerate(letters, 1):
             if ord(letter) < 1 << 16:
                 self.classes[ord(letter)] = i
-        self.fuzzy_nodes = self._below(1)
         self.sets: list[frozenset] = [frozenset()]
         self.numbers = {self.sets[0]: 0}
         self.steps = np.zeros((1, len(self.letters)), np.int64)
         self.hits: list[tuple[tuple[int, float] | None, tuple[int, float] | None]] = [(None, None)]
         self.start = self._number(self._closed({(0, 0), (1, 0)}))
 
-    def _below(self, node: int) -> set[int]:
-        found, todo = {node}, [node]
-        while todo:
-            for child in self.children[todo.pop()].values():
-                found.add(child)
-                todo.append(child)
-        return found
+    def _grow(self, node: int, form: str) -> int:
+        """The node that ``form`` leads to from ``node``, made if need be."""
+        for letter in form:
+            if letter not in self.children[node]:
+                self.children.append({})
+                self.children[node][letter] = len(self.children) - 1
+            node = self.children[node][letter]
+        return node
 
     def _closed(self, states: set[tuple[int, int]]) -> frozenset:
         """Add the states reached when a term's next letter is missing from the word."""
@@ -159,13 +166,16 @@ class LexiconAutomaton:
             self.numbers[states] = len(self.sets)
             self.sets.append(states)
             self.steps = np.vstack([self.steps, np.full((1, len(self.letters)), -1)])
-            stems = [(self.term[n], 1.0) for n, _ in states if n in self.term]
-            ends = [(self.term[end], FUZZY_WEIGHT if edits else 1.0) for node, edits in states
-                    if (end := self.children[node].get(END)) is not None]
-            self.hits.append((max(stems, key=lambda h: (h[1], -h[0]), default=None),
-                              max(ends, key=lambda h: (h[1], -h[0]), default=None)))
+            over = [(end, edits) for node, edits in states if (end := self.children[node].get(END)) is not None]
+            self.hits.append((self._hit(states), self._hit(over)))
         return self.numbers[states]
 
+    def _hit(self, nodes: Iterable[tuple[int, int]]) -> tuple[int, float] | None:
+        """The best term among ``nodes``; none is misspelt where the form itself is ordinary."""
+        ordinary = any(node in self.ordinary for node, _ in nodes)
+        return max(((self.term[node], FUZZY_WEIGHT if edits else 1.0) for node, edits in nodes
+                    if node in self.term and not (edits and ordinary)), key=lambda h: (h[1], -h[0]), default=None)
+
     def _step(self, number: int, letter: str | None) -> int:
         after = set()
         for node, edits in self.sets[number]:
@@ -178,8 +188,11 @@ class LexiconAutomaton:
         return self._number(self._closed(after))
 
     def run(self, classes: np.ndarray, starts: np.ndarray, ends: np.ndarray
-            ) -> list[tuple[int, int, float]]:
-        """Matches as (index of word, term, weight), given each letter's class and the words' bounds."""
+            ) -> list[tuple[int, int, float, int]]:
+        """Matches as (index of word, term, weight, letters read), given each letter's class and the words' bounds.
+
+        The letters read are 0 where the whole word matches.
+        """
         state = np.full(len(starts), self.start)
         active = np.arange(len(starts))
         found, place = [], 0
@@ -187,7 +200,7 @@ class LexiconAutomaton:
             over = starts[active] + place >= ends[active]
             for number in np.unique(state[over]):
                 if self.hits[number][1]:
-                    found += [(int(w), *self.hits[number][1]) for w in active[over][state[over] == number]]
+                    found += [(int(w), *self.hits[number][1], 0) for w in active[over][state[over] == number]]
             active, state = active[~over], state[~over]
             letter = classes[starts[active] + place]
             after = self.steps[state, letter]
@@ -198,13 +211,37 @@ class LexiconAutomaton:
             after = self.steps[state, letter]
             for number in np.unique(after):
                 if self.hits[number][0]:
-                    found += [(int(w), *self.hits[number][0]) for w in active[after == number]]
+                    found += [(int(w), *self.hits[number][0], place + 1) for w in active[after == number]]
             alive = after > 0
             active, state = active[alive], after[alive]
             place += 1
         return found
 
 
+def _spelt(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Letters of lower-case ``texts``, one after another, the words' bounds in them and the texts' ends."""
+    letters = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "replace"), np.uint32)
+    letters = np.minimum(letters, 1 << 16)
+    edges = np.flatnonzero(np.diff(_IS_WORD[letters], prepend=False, append=False))
+    return letters, edges[::2], edges[1::2], np.cumsum([len(t) + 1 for t in texts])
+
+
+def _near_forms(lexicon: Lexicon):
+    """Words, and beginnings of words, one edit from a term, with the words' uses."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = LexiconAutomaton(lexicon)
+        for batch in batches:
+            words = batch.column("word").to_pylist()
+            letters, starts, ends, sizes = _spelt(words)
+            found = [(int(np.searchsorted(sizes, starts[at], side="right")), read)
+                     for at, _, weight, read in automaton.run(automaton.classes[letters], starts, ends) if weight < 1]
+            rows = pa.array([row for row, _ in found], pa.int64())
+            yield pa.RecordBatch.from_arrays([
+                pa.array([words[row][:read] if read else words[row] for row, read in found], pa.string()),
+                batch.column("a").take(rows), batch.column("b").take(rows)], ["form", "a", "b"])
+    return run
+
+
 def is_quoted(text: str, at: int) -> bool:
     """Whether the quotation marks around position ``at`` enclose it, within its line and window."""
     start = max(text.rfind("\n", 0, at) + 1, at - QUOTE_WINDOW)
@@ -221,14 +258,10 @@ def _score(lexicon):
         automaton = LexiconAutomaton(model)
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                letters = np.frombuffer("\n".join([*texts, ""]).lower().encode("utf-32-le", "replace"), np.uint32)
-                letters = np.minimum(letters, 1 << 16)
-                edges = np.flatnonzero(np.diff(_IS_WORD[letters], prepend=False, append=False))
-                starts, ends = edges[::2], edges[1::2]
-                sizes = np.cumsum([len(t.lower()) + 1 for t in texts])
+                texts = [(t or "").lower() for t in part.column("text").to_pylist()]
+                letters, starts, ends, sizes = _spelt(texts)
                 evidence: list[dict[int, float]] = [{} for _ in texts]
-                for word, term, weight in automaton.run(automaton.classes[letters], starts, ends):
+                for word, term, weight, _ in automaton.run(automaton.classes[letters], starts, ends):
                     row = int(np.searchsorted(sizes, starts[word], side="right"))
                     at = int(starts[word]) - (int(sizes[row - 1]) if row else 0)
                     if is_quoted(texts[row], at):
