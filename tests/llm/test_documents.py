@@ -154,3 +154,24 @@ def test_short_terms_and_stems_match_misspelt_but_not_as_ordinary_words(spark):
     texts = ["a snab", "a glorb", "a gorpish", "a snub", "a snibbet"]
     found = {r.doc_id: r.terms for r in toxicity.score_toxicity(_docs(spark, texts), lexicon).collect()}
     assert found == {0: ["snib"], 1: ["glorp"], 2: ["glorp"], 3: [], 4: []}
+
+
+def test_quotations_are_paired_over_the_whole_text():
+    # made-up sentences; X marks quoted places, O others
+    filler = "some more words " * 20
+    texts = [f'He said "{filler} X {filler}" and O left, "X" he said. O', f"“{filler}\n{filler} X” O", '"X\n\n"X again" O "X"',
+             'a 5" pipe O and "X" O', '"never closed O\nthen O and "X" O', "„X“ O „X” O «X» O « X » O »X« O",
+             "don’t O ‘X isn’t X’ O", '("X") O, "“X” X" O', 'O "X."', "“X ‘X’ X” O", 'O " X " O']
+    for text in texts:
+        spans = toxicity.quoted_spans(text)
+        assert spans == sorted(spans)
+        for found in re.finditer("[XO]", text):
+            assert any(a < found.start() < b for a, b in spans) == (found.group() == "X"), (text, found.start())
+
+
+def test_insults_in_long_quotations_weigh_less(spark):
+    # made-up insult in made-up text
+    lexicon = toxicity.Lexicon(["blockhead$"], [6.0], -2.0)
+    texts = [f'"{_words(0, 40)} blockhead {_words(50, 40)}" he read', f'"{_words(0, 40)}" blockhead "{_words(50, 40)}"']
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(_docs(spark, texts), lexicon).collect()}
+    assert scores[0] < 0.5 < 0.9 < scores[1]

@@ -13,6 +13,8 @@ evidence to the probability that the document is toxic.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -34,10 +36,11 @@ MIN_EVIDENCE = 16.0
 SAME_SHARE = 0.98
 FUZZY_WEIGHT = 0.6
 QUOTED_WEIGHT = 0.25
-QUOTE_WINDOW = 80
 END = "$"
 
-_OPENING, _CLOSING = "“«„‘", "”»“’"
+# Quotation marks that can open, each with those that close it.
+_CLOSING = {'"': '"', "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«", "‘": "’", "‚": "‘’"}
+_MARK = re.compile("[" + "".join({*_CLOSING, "’"}) + "]")
 _IS_WORD = np.array([chr(c).isalnum() for c in range(1 << 16)] + [True])
 
 
@@ -242,14 +245,34 @@ def _near_forms(lexicon: Lexicon):
     return run
 
 
-def is_quoted(text: str, at: int) -> bool:
-    """Whether the quotation marks around position ``at`` enclose it, within its line and window."""
-    start = max(text.rfind("\n", 0, at) + 1, at - QUOTE_WINDOW)
-    stop = text.find("\n", at, at + QUOTE_WINDOW)
-    before, after = text[start:at], text[at: stop if stop >= 0 else at + QUOTE_WINDOW]
-    if before.count('"') % 2 and '"' in after:
-        return True
-    return any(before.rfind(o) > before.rfind(c) and c in after for o, c in zip(_OPENING, _CLOSING))
+def quoted_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of the outermost quotations in ``text``, in order.
+
+    A mark closes the last open quotation that it fits, unless it stands before a
+    word, as apostrophes and opening marks do. An opening mark repeated at the
+    start of a line continues its quotation; elsewhere the earlier one had no end.
+    """
+    spans: list[tuple[int, int]] = []
+    pending: list[int] = []
+    for found in _MARK.finditer(text):
+        at, mark = found.start(), found.group()
+        before, after = text[at - 1: at] if at else " ", text[at + 1: at + 2] or " "
+        opens = not before.isalnum() and not after.isspace() and (before.isspace() or before in "([{-–—/>:=" or before in _CLOSING)
+        closes = not before.isspace() and not after.isalnum()
+        fits = next((k for k in reversed(range(len(pending))) if mark in _CLOSING[text[pending[k]]]), None)
+        if fits is not None and (closes or not opens) and not (mark == "’" and after.isalnum()):
+            start = pending[fits]
+            del pending[fits:]
+            while spans and spans[-1][0] > start:
+                spans.pop()
+            spans.append((start, at))
+        elif mark in _CLOSING and (opens or not closes):
+            same = next((k for k, p in enumerate(pending) if text[p] == mark), None)
+            if same is None:
+                pending.append(at)
+            elif text[text.rfind("\n", 0, at) + 1: at].strip() or "\n" not in text[:at]:
+                pending[same:] = [at]
+    return spans
 
 
 def _score(lexicon):
@@ -261,10 +284,14 @@ def _score(lexicon):
                 texts = [(t or "").lower() for t in part.column("text").to_pylist()]
                 letters, starts, ends, sizes = _spelt(texts)
                 evidence: list[dict[int, float]] = [{} for _ in texts]
+                quotations: dict[int, list[tuple[int, int]]] = {}
                 for word, term, weight, _ in automaton.run(automaton.classes[letters], starts, ends):
                     row = int(np.searchsorted(sizes, starts[word], side="right"))
                     at = int(starts[word]) - (int(sizes[row - 1]) if row else 0)
-                    if is_quoted(texts[row], at):
+                    if row not in quotations:
+                        quotations[row] = quoted_spans(texts[row])
+                    span = bisect_right(quotations[row], (at, 0)) - 1
+                    if span >= 0 and at < quotations[row][span][1]:
                         weight *= QUOTED_WEIGHT
                     evidence[row][term] = max(evidence[row].get(term, 0.0), weight)
                 logits = np.array([model.prior + sum(model.weights[t] * w for t, w in e.items()) for e in evidence])
