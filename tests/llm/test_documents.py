@@ -175,3 +175,11 @@ def test_insults_in_long_quotations_weigh_less(spark):
     texts = [f'"{_words(0, 40)} blockhead {_words(50, 40)}" he read', f'"{_words(0, 40)}" blockhead "{_words(50, 40)}"']
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(_docs(spark, texts), lexicon).collect()}
     assert scores[0] < 0.5 < 0.9 < scores[1]
+
+
+def test_benchmark_leaks_finds_every_copy_with_each_fourth_word_replaced(spark):
+    # made-up items and edits
+    items = [(i, _words(i * 50, 16 + i % 15)) for i in range(120)]
+    texts = [" ".join("other" if k % 4 == i % 4 else word for k, word in enumerate(text.split())) for i, text in items]
+    found = decontamination.benchmark_leaks(_docs(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}

@@ -2,15 +2,13 @@
 
 Leaks are often edited, so whole-passage lookups miss them. Three steps find them:
 
-1. Seeds. Every benchmark item is cut into runs of ``SEED_WORDS`` words. How
-   rare a run is follows from how often its words occur in all documents. Among
-   any ``WINDOW`` neighbouring runs the rarest becomes a seed, so an unedited
-   stretch of ``SEED_WORDS + WINDOW - 1`` words always holds one, while runs of
-   everyday words rarely do.
+1. Seeds. Every run of ``SEED_WORDS`` words of a benchmark item is a seed, so any
+   unedited stretch of that length leads to the item.
 2. Candidates. A scan of the documents keeps runs that pass a fixed-size bitmap
    of the seeds, and a join with the seeds gives pairs of document and item.
 3. Alignment. The Smith-Waterman score of the item against the whole document
-   decides. It counts matches, replaced, added and missing words.
+   decides. It counts matches, replaced, added and missing words. Runs of everyday
+   words give many pairs, most of which have too few words in common to be aligned.
 """
 
 from __future__ import annotations
@@ -26,7 +24,6 @@ from topiclake.llm.support import flat_bytes, read_table, slices, written
 from topiclake.llm.wordhash import NOT_ALPHANUMERIC, ngram_hashes, word_hashes
 
 SEED_WORDS = 3
-WINDOW = 4
 MATCH, MISMATCH, GAP = 2, -1, -1
 BITMAP_BITS = 1 << 24
 
@@ -51,20 +48,18 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text"):
             words, rows = word_hashes(*flat_bytes(part.column("text")), NOT_ALPHANUMERIC)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(part.column("item_id").to_numpy(), np.diff(rows))),
-                pa.array(np.arange(len(words)) - np.repeat(rows[:-1], np.diff(rows))),
-                pa.array(words.view(np.int64))], ["item_id", "place", "hash"])
+                part.column("item_key"), part.column("item_id"),
+                pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(words.view(np.int64)))],
+                ["item_key", "item_id", "words"])
 
 
-def _word_counts(bitmap):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words, _ = word_hashes(*flat_bytes(part.column("text")), NOT_ALPHANUMERIC)
-                found, counts = np.unique(words[_known(bitmap.value, words)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)],
-                                                 ["hash", "n"])
-    return run
+def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of an item's words."""
+    for batch in batches:
+        for key, words in zip(batch.column("item_key").to_pylist(), batch.column("words")):
+            runs = np.unique(ngram_hashes(words.values.to_numpy().view(np.uint64), SEED_WORDS))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(runs), key)), pa.array(runs.view(np.int64))],
+                                             ["item_key", "hash"])
 
 
 def _runs(bitmap):
@@ -101,19 +96,26 @@ def align(document: np.ndarray, item: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            words, rows = word_hashes(*flat_bytes(part.column("text")), NOT_ALPHANUMERIC)
-            scores, ends = [], []
-            for a, b, item in zip(rows[:-1], rows[1:], part.column("words")):
-                item = item.values.to_numpy().view(np.uint64)
-                best, end = align(words[a:b], item)
-                scores.append(best / (MATCH * len(item)))
-                ends.append(end)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("item_id"), pa.array(scores, pa.float64()),
-                 pa.array(ends, pa.int64())], ["doc_id", "item_id", "score", "end_word"])
+def _aligned(min_score: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words, rows = word_hashes(*flat_bytes(part.column("text")), NOT_ALPHANUMERIC)
+                chosen, scores, ends = [], [], []
+                for i, item in enumerate(part.column("words")):
+                    document, item = words[rows[i]: rows[i + 1]], item.values.to_numpy().view(np.uint64)
+                    # Only matches add to the score, so too few common words decide without an alignment.
+                    if np.isin(item, document).sum() < min_score * len(item):
+                        continue
+                    best, end = align(document, item)
+                    chosen.append(i)
+                    scores.append(best / (MATCH * len(item)))
+                    ends.append(end)
+                found = pa.array(chosen, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(found), part.column("item_id").take(found), pa.array(scores, pa.float64()),
+                     pa.array(ends, pa.int64())], ["doc_id", "item_id", "score", "end_word"])
+    return run
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -136,48 +138,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.
     items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"))
              .where("item_id is not null and text is not null").distinct()
              .withColumn("item_key", F.xxhash64("item_id", "text")))
-    words = written(items.select(F.col("item_key").alias("item_id"), "text").mapInArrow(
-        _item_words, "item_id long, place long, hash long"), "item-words")
-
-    vocabulary = spark.sparkContext.broadcast(_bitmap(words))
-    counts = (docs.select("text").mapInArrow(_word_counts(vocabulary), "hash long, n long")
-              .groupBy("hash").agg(F.sum("n").alias("n")))
-    rare = words.join(counts, "hash", "left").withColumn("weight", F.log(F.coalesce("n", F.lit(0)) + F.lit(1)))
-    lists = rare.groupBy("item_id").agg(F.array_sort(F.collect_list(F.struct("place", "hash", "weight"))).alias("w"))
-    items_words = written(lists.select("item_id", "w.hash", "w.weight").toDF("item_id", "words", "weights")
-                          .where(F.size("words") >= SEED_WORDS), "items")
-    seeds = written(items_words.mapInArrow(_seeds, "item_key long, hash long").distinct(), "seeds")
+    items = written(items.mapInArrow(_item_words, "item_key long, item_id long, words array<long>")
+                    .where(F.size("words") >= SEED_WORDS), "items")
+    seeds = written(items.mapInArrow(_seeds, "item_key long, hash long").distinct(), "seeds")
 
     bitmap = spark.sparkContext.broadcast(_bitmap(seeds))
     pairs = written(docs.mapInArrow(_runs(bitmap), "doc_id long, hash long").join(seeds, "hash")
                     .select("doc_id", "item_key").distinct(), "pairs")
-    keyed = items_words.toDF("item_key", "words", "weights").join(items.select("item_key", "item_id"), "item_key")
-    return (docs.join(pairs, "doc_id").join(keyed, "item_key").select("doc_id", "item_id", "text", "words")
-            .mapInArrow(_aligned, "doc_id long, item_id long, score double, end_word long")
+    return (docs.join(pairs, "doc_id").join(items, "item_key").select("doc_id", "item_id", "text", "words")
+            .mapInArrow(_aligned(min_score), "doc_id long, item_id long, score double, end_word long")
             .where(F.col("score") >= min_score)
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "end_word")).alias("best"))
             .select("doc_id", "item_id", "best.score", "best.end_word"))
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rarest run among any ``WINDOW`` neighbouring runs of an item's words."""
-    for batch in batches:
-        keys, hashes = [], []
-        for key, words, weights in zip(*(batch.column(c) for c in ("item_id", "words", "weights"))):
-            runs = ngram_hashes(words.values.to_numpy().view(np.uint64), SEED_WORDS)
-            weights = np.convolve(weights.values.to_numpy(), np.ones(SEED_WORDS), "valid")
-            order = np.lexsort((runs, weights))
-            rank = np.empty(len(runs), np.int64)
-            rank[order] = np.arange(len(runs))
-            windows = np.lib.stride_tricks.sliding_window_view(rank, min(WINDOW, len(rank)))
-            chosen = runs[order[np.unique(windows.min(axis=1))]]
-            keys.append(np.full(len(chosen), key.as_py()))
-            hashes.append(chosen.view(np.int64))
-        if keys:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(hashes))],
-                                             ["item_key", "hash"])
-
-
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items of the ``benchmark`` table found in the ``documents`` table."""
     return benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
