@@ -80,3 +80,13 @@ def test_top_k_equals_all_pairs(spark):
         expected |= {(q, n, i, -s) for n, (s, i) in enumerate(scores, 1)}
     assert {tuple(r) for r in found.collect()} == expected
     assert nearest_vectors.nearest_vectors(data.limit(0), data, 5).count() == 0
+
+
+def test_heads_left_open_and_formulas():
+    def texts(html):
+        return [block.text() for block in page_text.blocks_of(html)]
+
+    assert texts("<head><title>T</title><meta charset=utf-8><style>p {}</style><p>First<p>Second") == ["First", "Second"]
+    assert texts("<html><head><title>T</title> Only text") == ["Only text"]
+    assert texts("<head><noscript><img></noscript><script>x</script></head><p>One") == ["One"]
+    assert texts("<p>Let <math><semantics><mi>x</mi><annotation>\\x</annotation></semantics></math> be") == ["Let x be"]

@@ -38,8 +38,10 @@ BLOCK_TAGS = frozenset(
     "tbody td tfoot th thead tr ul".split())
 # Elements whose text is never shown as page text.
 HIDDEN_TAGS = frozenset(
-    "applet audio canvas datalist head iframe math noembed noframes noscript object script select style svg template "
+    "annotation annotation-xml applet audio canvas datalist head iframe noembed noframes noscript object script select style svg template "
     "textarea title video".split())
+# Any other element, and any text, ends a head that is not closed.
+HEAD_TAGS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 ARTICLE_TAGS = frozenset(("article", "main"))
@@ -74,6 +76,8 @@ class _Blocks(HTMLParser):
         self.block: Block | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden == ["head"] and tag not in HEAD_TAGS:
+            self.hidden.clear()
         if tag in HIDDEN_TAGS:
             self.hidden.append(tag)
         elif tag == "body":
@@ -108,6 +112,8 @@ class _Blocks(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if self.hidden:
             return
         if self.block is None:
