@@ -18,7 +18,8 @@ from topiclake.llm.support import read_table, work_path, written
 from topiclake.llm.toxicity import labelled_documents, learn_lexicon, score_toxicity
 
 TOXIC_SCORE = 0.7
-MAIN_LANGUAGE_SHARE = 0.5
+# Texts in known languages have nearly all their words fit; an unknown one may look like a mixture of its relatives.
+MAIN_LANGUAGE_SHARE, MIXTURE_FIT, LEAST_FIT = 0.5, 0.95, 0.5
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -32,10 +33,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return _without(docs, score_toxicity(docs, lexicon).where(F.col("score") >= TOXIC_SCORE))
 
 
-def drop_unclear_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without text in a known language, or with none that makes up half of it."""
+def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents whose words fit no known language; texts in several known ones stay."""
     found = identify_languages(docs, fit_languages(docs))
-    return _without(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < MAIN_LANGUAGE_SHARE)))
+    no_mixture = (F.col("score") < MAIN_LANGUAGE_SHARE) & (F.col("fit") < MIXTURE_FIT)
+    return _without(docs, found.where((F.col("lang_pred") == "und") | (F.col("fit") < LEAST_FIT) | no_mixture))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
-    ("language", drop_unclear_language),
+    ("language", drop_unknown_language),
     ("near_duplicates", drop_near_duplicates),
     ("benchmark_leaks", drop_benchmark_leaks),
     ("byte_bpe", encode),

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from topiclake.llm import byte_bpe, decontamination, language_mixture, licences, near_duplicates, toxicity
 
 DOCS = "doc_id long, text string, lang string, key string, part int"
@@ -183,3 +184,14 @@ def test_benchmark_leaks_finds_every_copy_with_each_fourth_word_replaced(spark):
     texts = [" ".join("other" if k % 4 == i % 4 else word for k, word in enumerate(text.split())) for i, text in items]
     found = decontamination.benchmark_leaks(_docs(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
+def test_pipeline_keeps_texts_in_several_known_languages(spark):
+    # made-up languages with letters of their own; the last text is in none of them
+    words = {"aa": "abab baba abba ", "xx": "xyxy yxyx xyyx ", "mm": "mnmn nmnm mnnm "}
+    learnt = [(i, text * 200, lang, "x", 1) for i, (lang, text) in enumerate(words.items())]
+    mixed = words["aa"] * 8 + words["xx"] * 6 + words["mm"] * 6
+    docs = spark.createDataFrame([*learnt, (10, mixed, None, "x", 1), (11, "12 !?", None, "x", 1),
+                                  (12, "kqkq qkqk kqqk " * 9, None, "x", 1)], DOCS)
+    kept = corpus_pipeline.drop_unknown_language(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 2, 10}

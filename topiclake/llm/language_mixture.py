@@ -145,18 +145,24 @@ def _predict(model):
                 sums = np.zeros((len(grams), len(languages)), np.float32)
                 for k in range(grams.shape[1]):
                     sums += weights[grams[:, k]]
-                words = np.add.reduceat(sums, offsets).astype(np.float64)[which] if len(offsets) else sums
-                best, score, shares = [], [], []
+                words, fits = sums, np.zeros(0, bool)
+                if len(offsets) and len(languages):
+                    words = np.add.reduceat(sums, offsets).astype(np.float64)
+                    # Likelier in some language than n-grams drawn at random.
+                    fits = (words.max(axis=1) > -np.log(FEATURES) * np.add.reduceat((grams < FEATURES).sum(axis=1), offsets))[which]
+                    words = words[which]
+                best, score, shares, fitting = [], [], [], []
                 for has_letters, a, b in zip(letters, rows[:-1], rows[1:]):
                     known = has_letters and a < b and len(languages) > 0
                     found = mixture(words[a:b]) if known else np.zeros(len(languages))
                     best.append(languages[int(found.argmax())] if known else "und")
                     score.append(float(found.max()) if known else 0.0)
+                    fitting.append(float(fits[a:b].mean()) if known else 0.0)
                     shares.append([(languages[i], float(found[i])) for i in np.flatnonzero(found)])
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array(best, pa.string()), pa.array(score, pa.float64()),
-                    pa.array(shares, pa.map_(pa.string(), pa.float64()))],
-                    ["doc_id", "lang_pred", "score", "proportions"])
+                    pa.array(shares, pa.map_(pa.string(), pa.float64())), pa.array(fitting, pa.float64())],
+                    ["doc_id", "lang_pred", "score", "proportions", "fit"])
     return run
 
 
@@ -164,13 +170,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The languages of every text of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``lang_pred`` (the language with the largest proportion;
-    among equals the first by name), ``score`` (that proportion) and
-    ``proportions`` (all languages found). Texts that are null or have no letter
-    get ``und``, score 0 and no proportions.
+    among equals the first by name), ``score`` (that proportion), ``proportions``
+    (all languages found) and ``fit``, the share of words that fit any known
+    language. Texts that are null or have no letter get ``und``, score and fit 0
+    and no proportions.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(F.lower("text")).alias("text"))
-            .mapInArrow(_predict(shared), "doc_id long, lang_pred string, score double, proportions map<string,double>"))
+            .mapInArrow(_predict(shared), "doc_id long, lang_pred string, score double, proportions map<string,double>, fit double"))
 
 
 def held_out(folds: int, fold: int) -> Column:
