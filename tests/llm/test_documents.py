@@ -186,6 +186,15 @@ def test_benchmark_leaks_finds_every_copy_with_each_fourth_word_replaced(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
 
 
+def test_benchmark_leaks_in_scripts_without_spaces_and_other_typography(spark):
+    # made-up questions
+    items = [(1, "哪一座城市是这个国家的首都和最大的港口"), (2, "เมืองหลวงของประเทศนี้คือเมืองใด"),
+             (3, "Which of the town's \"oldest\" bridges - north or south - wasn't rebuilt?")]
+    texts = [f"问题：{items[0][1]}？答案", f"ถาม {items[1][1]} ตอบ", "Which of the town’s “oldest” bridges—north or south—wasn’t rebuilt?"]
+    found = decontamination.benchmark_leaks(_docs(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.score) for r in found.collect()} == {(0, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0)}
+
+
 def test_pipeline_keeps_texts_in_several_known_languages(spark):
     # made-up languages with letters of their own; the last text is in none of them
     words = {"aa": "abab baba abba ", "xx": "xyxy yxyx xyyx ", "mm": "mnmn nmnm mnnm "}

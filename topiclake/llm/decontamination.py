@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,20 @@ from topiclake.llm.wordhash import NOT_ALPHANUMERIC, ngram_hashes, word_hashes
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 BITMAP_BITS = 1 << 24
+# Beyond ASCII: what belongs to no word, and letters of scripts that put no spaces between words.
+_BETWEEN = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*)"
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash per word, and each text's bounds in them."""
+    data, _ = flat_bytes(texts)
+    if (data > 127).any():
+        texts = pc.replace_substring_regex(texts, _BETWEEN, " ")
+        # Letters of these scripts take three bytes or more, the first of them above 0xDF.
+        if (data > 0xDF).any():
+            texts = pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
+    return word_hashes(*flat_bytes(texts), NOT_ALPHANUMERIC)
 
 
 def _bitmap(hashes: DataFrame) -> np.ndarray:
@@ -46,7 +61,7 @@ def _known(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            words, rows = word_hashes(*flat_bytes(part.column("text")), NOT_ALPHANUMERIC)
+            words, rows = _words(part.column("text"))
             yield pa.RecordBatch.from_arrays([
                 part.column("item_key"), part.column("item_id"),
                 pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(words.view(np.int64)))],
@@ -67,7 +82,7 @@ def _runs(bitmap):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words, rows = word_hashes(*flat_bytes(part.column("text")), NOT_ALPHANUMERIC)
+                words, rows = _words(part.column("text"))
                 if len(words) < SEED_WORDS:
                     continue
                 hashes = ngram_hashes(words, SEED_WORDS)
@@ -100,10 +115,12 @@ def _aligned(min_score: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words, rows = word_hashes(*flat_bytes(part.column("text")), NOT_ALPHANUMERIC)
+                # A document stands in one row for each of its items.
+                texts = part.column("text").dictionary_encode()
+                words, rows = _words(texts.dictionary)
                 chosen, scores, ends = [], [], []
-                for i, item in enumerate(part.column("words")):
-                    document, item = words[rows[i]: rows[i + 1]], item.values.to_numpy().view(np.uint64)
+                for i, (text, item) in enumerate(zip(texts.indices.to_pylist(), part.column("words"))):
+                    document, item = words[rows[text]: rows[text + 1]], item.values.to_numpy().view(np.uint64)
                     # Only matches add to the score, so too few common words decide without an alignment.
                     if np.isin(item, document).sum() < min_score * len(item):
                         continue
@@ -123,10 +140,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored. Words are runs of letters and digits,
-    without regard to case. Returns ``doc_id``, ``item_id``, ``score`` (the
-    alignment's score as a share of an exact copy's) and ``end_word`` (the
-    number of the document's words up to the match's end), where ``score``
-    is at least ``min_score``.
+    without regard to case; in scripts without spaces, such as Chinese, Japanese
+    and Thai, every letter is a word. Returns ``doc_id``, ``item_id``, ``score``
+    (the alignment's score as a share of an exact copy's) and ``end_word`` (the
+    number of the document's words up to the match's end), where ``score`` is at
+    least ``min_score``.
 
     Rows with a null id, null or empty texts, and items of fewer than ``SEED_WORDS`` words, match
     nothing. Repeated rows count once, and items with equal ``item_id`` but
@@ -134,8 +152,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
-    items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"))
+        F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(F.lower("text")).alias("text"))
+    items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"),
+                              F.make_valid_utf8(F.lower("text")).alias("text"))
              .where("item_id is not null and text is not null").distinct()
              .withColumn("item_key", F.xxhash64("item_id", "text")))
     items = written(items.mapInArrow(_item_words, "item_key long, item_id long, words array<long>")
