@@ -111,3 +111,46 @@ def hot_keys(topics: DataFrame, share: float = 0.01) -> DataFrame:
             .where(F.col("records") >= F.lit(share) * F.col("total"))
             .select("topic", utf8_text(F.col("key")).alias("key"), "records",
                     (F.col("records") / F.col("total")).alias("share")))
+
+
+def replay_positions(topics: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Per topic partition and UTC day with records: the offset to replay from to miss none from that day on.
+
+    Create times may go backwards, so the replay starts at the smallest offset
+    of any record of the day or a later one. ``records`` is what it reads,
+    ``older_records`` how many of those are from earlier days.
+
+    Start offsets rise with the days, so each record is read by the replays of
+    all days up to a last one, its ``reach``. That is found like other things
+    ordered along a partition, in blocks of offsets; all else is sums by day.
+    """
+    part = ["topic", "partition"]
+    day = F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int").alias("day")
+    rec = one_per_position(topics, "timestamp").select(*POSITION, day)
+    later = Window.partitionBy(*part).orderBy(F.desc("day"))
+    starts = rec.groupBy(*part, "day").agg(F.min("offset").alias("first")).select(
+        *part, "day", F.min("first").over(later).alias("start_offset"))
+
+    marks = starts.groupBy(*part, F.col("start_offset").alias("offset")).agg(F.max("day").alias("reach"))
+    rows = rec.unionByName(marks, allowMissingColumns=True).withColumn("block", F.floor(F.col("offset") / block))
+    blocks = rows.groupBy(*part, "block").agg(F.max("reach").alias("reach"))
+    before = Window.partitionBy(*part).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select(*part, "block", F.max("reach").over(before).alias("carried"))
+    # The default frame ends with all rows of the same offset, marks included.
+    within = Window.partitionBy(*part, "block").orderBy("offset")
+    reached = rows.join(carried, [*part, "block"]).select(
+        *part, "day", F.greatest(F.max("reach").over(within), "carried").alias("reach")).where("day is not null")
+
+    def step(day, records, older):
+        return F.struct(day.alias("day"), records.alias("records"), older.alias("older_records"))
+
+    n, none = F.col("n"), F.lit(0).cast("bigint")
+    older = F.when(F.col("day") < F.col("reach"), n).otherwise(none)
+    steps = reached.groupBy(*part, "day", "reach").agg(F.count(F.lit(1)).alias("n")).select(*part, F.inline(F.array(
+        step(F.lit(-2**31), n, none), step(F.col("day") + 1, none, older), step(F.col("reach") + 1, -n, -older))))
+    steps = steps.groupBy(*part, "day").agg(*[F.sum(c).alias(c) for c in ("records", "older_records")])
+    so_far = Window.partitionBy(*part).orderBy("day")
+    return (steps.unionByName(starts, allowMissingColumns=True)
+            .select(*part, F.date_from_unix_date("day").alias("day"), "start_offset",
+                    *[F.sum(c).over(so_far).alias(c) for c in ("records", "older_records")])
+            .where(F.col("start_offset").isNotNull()))

@@ -14,6 +14,8 @@ after the aggregate, never before, so a delete hides older values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,3 +88,21 @@ def compact(records: DataFrame) -> DataFrame:
     last = (rows.groupBy("topic", "key")
             .agg(F.max_by(F.struct("partition", "offset", "timestamp", "value"), F.struct(*KEY_ORDER)).alias("_l")))
     return last.select("topic", "key", "_l.partition", "_l.offset", "_l.timestamp", "_l.value")
+
+
+def without_deleted(records: DataFrame, decode: Callable[[DataFrame], DataFrame], id_col: str) -> DataFrame:
+    """A log without the data of deleted ids; all columns of ``records`` stay as they are.
+
+    A valid value belongs to the id in it, any other to the id written in its
+    key. Left out are values of deleted ids, however they were keyed, and bad
+    values whose id is unknown, as they may be anyone's. Null values stay, so
+    tables built from the log keep their deletes.
+    """
+    decoded = decode(records.withColumn("_record", F.struct(*records.columns)))
+    deleted = latest_by_id(decoded, id_col, [], keep_deleted=True).where(F.col("kind") == "tombstone").select(
+        F.col(id_col).alias("_id"))
+    owner = F.when(F.col("kind") == "upsert", F.col(id_col)).otherwise(key_as_id(F.col("key")))
+    # Null values match no id and so stay in the join below.
+    owned = decoded.where((F.col("kind") != "bad") | owner.isNotNull()).select(
+        "_record", F.when(F.col("kind") != "tombstone", owner).alias("_id"))
+    return owned.join(deleted, "_id", "left_anti").select("_record.*")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topiclake.operators import bills as B
 from topiclake.operators.decode import decode_orders, decode_persons
+from topiclake.operators.history import overlapping_periods, state_periods
 from topiclake.operators.tables import ID_ORDER, PERSON_COLS, latest_by_id, live_orders, live_persons, with_payload_id
 from topiclake.plans._io import output_dir, topic, write_lines, write_table
 from topiclake.sources.topics import one_per_position
@@ -140,3 +141,21 @@ def person_versions(spark: SparkSession, tables_dir: str, bucket_seconds: int =
     return versions.where(F.col("kind") == "upsert").select(
         "person_id", "first_name", "last_name", "email", F.col("timestamp").alias("valid_from"),
         "valid_to", "partition", "offset")
+
+
+def bill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when to when each order stood on each customer's bill.
+
+    An order is on a bill while it names the customer as its owner and both
+    exist. Rows without ``valid_to`` are the current bills; those that hold at
+    an instant are the bills as they stood then. Orders' owners over time are
+    written as a table first.
+    """
+    persons_ = with_payload_id(decode_persons(topic(spark, tables_dir, "person")), "person_id")
+    orders_ = with_payload_id(decode_orders(topic(spark, tables_dir, "command")), "order_id")
+    live = F.when(F.col("kind") == "upsert", F.lit(True))
+    known = state_periods(persons_, "person_id", live).drop("state")
+    owned = state_periods(orders_, "order_id", F.when(F.col("kind") == "upsert", F.col("person_id")))
+    owned = write_table(spark, owned.withColumnRenamed("state", "person_id"),
+                        output_dir(spark, "bill-history", tables_dir) + "/owners")
+    return overlapping_periods(owned, known, "person_id").select("person_id", "order_id", "valid_from", "valid_to")
