@@ -10,6 +10,7 @@ from topiclake.operators.decode import decode_orders, decode_persons
 from topiclake.operators.history import overlapping_periods, state_periods
 from topiclake.operators.tables import ID_ORDER, PERSON_COLS, latest_by_id, live_orders, live_persons, with_payload_id
 from topiclake.plans._io import output_dir, topic, write_lines, write_table
+from topiclake.sources.publishing import publish_table
 from topiclake.sources.topics import one_per_position
 
 
@@ -38,8 +39,7 @@ def bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     upserts = B.bill_json(table).select(F.col("person_id").cast("string").alias("key"), "value")
     deletes = state.where(F.col("kind") == "tombstone").select(
         F.col("person_id").cast("string").alias("key"), F.lit(None).cast("string").alias("value"))
-    (upserts.unionByName(deletes).select(F.lit("bill").alias("topic"), "key", F.col("value").cast("binary").alias("value"))
-     .write.mode("overwrite").parquet(base + "/bill"))
+    publish_table(upserts.unionByName(deletes), "bill", base + "/bill")
     return table
 
 

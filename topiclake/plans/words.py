@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topiclake.functions.text import default_tokens, space_tokens, unicode_tokens
 from topiclake.operators import words as W
 from topiclake.plans._io import output_dir, topic, write_lines, write_table
+from topiclake.sources.publishing import publish_table
 
 
 def _records(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
@@ -15,15 +16,16 @@ def _records(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All-time count of every word of the text topic, written as the words topic.
+    """All-time count of every word of the text topic, published to the words topic.
 
-    The counts are stored keyed by word with the count as decimal text, the
-    record shape consumers of the words topic read.
+    The topic's records are keyed by word, with the count as decimal text. A
+    later run adds the counts that changed.
     """
-    counts = W.count_words(_records(spark, tables_dir))
-    saved = write_table(spark, counts.select(F.col("word").alias("key"), F.col("count").cast("string").alias("value")),
-                        output_dir(spark, "words", tables_dir) + "/words")
-    return saved.select(F.col("key").alias("word"), F.col("value").cast("bigint").alias("count"))
+    base = output_dir(spark, "words", tables_dir)
+    counts = write_table(spark, W.count_words(_records(spark, tables_dir)), base + "/counts")
+    publish_table(counts.select(F.col("word").alias("key"), F.col("count").cast("string").alias("value")),
+                  "words", base + "/words")
+    return counts
 
 
 def words_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:

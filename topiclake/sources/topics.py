@@ -79,20 +79,6 @@ def type_id(headers: Column, name: str = "__TypeId__") -> Column:
     return F.when(F.size(matching) > 0, utf8_text(F.element_at(matching, -1)["value"]))
 
 
-def publish(records: DataFrame, path: str) -> None:
-    """Append records to a topic folder, as a producer appends to a log.
-
-    ``records`` carries topic, key, value and the position and time of the
-    record each was made from. They become the new record's own, so the folder
-    reads like any other topic table, and records published again by a repeated
-    run are recognised as copies.
-    """
-    records.select(
-        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "topic", "partition",
-        "offset", "timestamp", F.lit(0).alias("timestampType"),
-        F.lit(None).cast(ENVELOPE["headers"].dataType).alias("headers")).write.mode("append").parquet(path)
-
-
 def publish_kafka(records: DataFrame, servers: str) -> None:
     """Append records to Kafka; each row's ``topic`` column names its topic."""
     (records.select("topic", "key", "value").write.format("kafka")
