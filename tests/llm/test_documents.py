@@ -46,6 +46,22 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.near_duplicate_groups(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_large_families_equal_all_pairs(spark, monkeypatch):
+    """Many near copies of one text, some of which only others link to it, and copies too far apart to link."""
+    monkeypatch.setattr(near_duplicates, "PART_CLASSES", 8)
+    base, texts = _words(0, 150).split(), []
+    for k in range(60):
+        edited = list(base)
+        for place in range(k % 7):
+            edited[(k * 37 + place * 29) % 150] = f"changed{k}"
+        texts.append(" ".join(edited))
+    texts += [" ".join(_words(0, 150).split()[k:] + _words(9000, k).split()) for k in range(0, 60, 3)]
+    expected = _groups(texts, 4, 80)
+    assert 1 < len({root for _, root in expected.values()}) < len(texts)
+    rows = near_duplicates.near_duplicate_groups(_docs(spark, texts), n=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
+
+
 def test_benchmark_leaks_finds_exact_and_edited_copies(spark):
     items = [(1, _words(0, 30)), (2, _words(200, 40)), (3, None), (4, ""), (5, "two words"), (1, _words(0, 30))]
     words = items[1][1].split()

@@ -18,8 +18,10 @@ How the links are found without comparing all pairs:
    can only lie within families, and every link does.
 4. The full sets of a family's classes are compared in blocks. A block returns
    which of its classes belong together, not their pairs, so a group of many near
-   copies costs a row or two per member. Small families share a block; a large
-   one is split into parts of bounded size that meet two by two.
+   copies costs a row or two per member. Small families share a block. A large one
+   is split into parts of bounded size, each compared with the family's first class
+   as well. That joins most of the family into one group. Only classes still outside
+   that group then meet all parts, since classes of one group need no more links.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topiclake.llm.components import connected_components
@@ -103,6 +105,38 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["key", "class_id"])
 
 
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by key and class, each class with the first one under the same key."""
+    last_key = first = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, classes = (batch.column(c).to_numpy() for c in ("key", "class_id"))
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        firsts = classes[starts]
+        if keys[0] == last_key:
+            firsts[0] = first
+        last_key, first = keys[-1], firsts[-1]
+        firsts = np.repeat(firsts, np.diff(np.append(starts, len(keys))))
+        pairs = np.unique(np.stack([firsts, classes])[:, firsts != classes], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["first", "class_id"])
+
+
+def _families(classes: DataFrame) -> DataFrame:
+    """Classes (``class_id``, ``signature``) that share keys with others, with the smallest of their ``family``.
+
+    A class usually has the same few neighbours under most of its keys. It is
+    linked to the smallest, and so are the others, which are few over all classes.
+    """
+    keys = classes.select("class_id", "signature").mapInArrow(_keys, "key long, class_id long")
+    near = (keys.repartition("key").sortWithinPartitions("key", "class_id")
+            .mapInArrow(_neighbours, "first long, class_id long").distinct())
+    smallest = F.min("first").over(Window.partitionBy("class_id"))
+    links = near.withColumn("a", smallest).select("a", F.explode(F.array("class_id", "first")).alias("b")).distinct()
+    families = connected_components(links)
+    return families.union(families.select("root", "root").distinct()).toDF("class_id", "family")
+
+
 def _sets(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,29 +187,57 @@ def _block_links(percent: int):
     return run
 
 
-def _in_blocks(families: DataFrame) -> DataFrame:
-    """Deal classes (``class_id``, ``family``, ``n_shingles``) to blocks in which all their family's pairs meet."""
+def _compared(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) within blocks of classes (``class_id``, ``unit``, ``part``, ``other``)."""
+    return (blocks.join(sets, "class_id").groupBy("unit", "part", "other")
+            .applyInArrow(_block_links(percent), "a long, b long"))
+
+
+def _linked_classes(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Groups of linked classes, as :func:`connected_components` returns them.
+
+    ``families`` has ``class_id``, ``family`` and ``n_shingles``; ``sets`` the
+    classes' ``shingles``.
+    """
     sizes = families.groupBy("family").agg(F.sum("n_shingles").alias("items"), F.count("*").alias("classes"))
     parts = F.ceil(F.greatest(F.col("items") / PART_SHINGLES, F.col("classes") / PART_CLASSES))
     sizes = written(sizes.withColumn("parts", parts), "families")
     small = sizes.where("parts = 1").agg(F.sum("items"), F.sum("classes")).first()
     bundles = 1 + max((small[0] or 0) // PART_SHINGLES, (small[1] or 0) // PART_CLASSES)
-    dealt = families.join(sizes.select("family", "parts"), "family").withColumn(
-        "part", F.pmod(F.xxhash64("class_id"), "parts"))
-    others = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), F.col("part")))
-    return dealt.withColumn("other", F.explode(others)).select(
-        "class_id",
-        F.when(F.col("parts") > 1, F.col("family")).otherwise(-1 - F.pmod(F.xxhash64("family"), F.lit(bundles))).alias("unit"),
-        F.least("part", "other").alias("left_part"), F.greatest("part", "other").alias("right_part"))
+    dealt = written(families.join(sizes.select("family", "parts"), "family").withColumn(
+        "part", F.pmod(F.xxhash64("class_id"), "parts")), "parts")
+
+    unit = F.when(F.col("parts") > 1, F.col("family")).otherwise(-1 - F.pmod(F.xxhash64("family"), F.lit(bundles)))
+    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    # A family's first class is in all its parts.
+    places = F.when(F.col("class_id") == F.col("family"), every).otherwise(F.array("part"))
+    blocks = dealt.select("class_id", unit.alias("unit"), F.explode(places).alias("part"), F.lit(0).alias("other"))
+    links = written(_compared(blocks, sets, percent), "links")
+    groups = connected_components(links)
+
+    large = dealt.where("parts > 1")
+    outside = written(large.join(groups, large.class_id == groups.node, "left").where(
+        F.coalesce("root", "class_id") != F.col("family")).select("class_id", "family", "n_shingles", "part"), "outside")
+    rest = outside.groupBy("family").agg(F.sum("n_shingles").alias("items"), F.count("*").alias("classes")).select(
+        "family", parts.alias("others"))
+    if rest.isEmpty():
+        return groups
+    # Every part of the classes outside meets every part of the whole family.
+    outside = outside.join(large.where("class_id = family").select("family", "parts"), "family").join(rest, "family")
+    blocks = outside.select("class_id", F.col("family").alias("unit"), F.explode(every).alias("part"),
+                            F.pmod(F.xxhash64("class_id", F.lit(1)), "others").alias("other"))
+    others = F.sequence(F.lit(0).cast("long"), F.col("others") - 1)
+    blocks = blocks.union(large.join(rest, "family").select(
+        "class_id", F.col("family").alias("unit"), "part", F.explode(others).alias("other"))).distinct()
+    return connected_components(links.union(_compared(blocks, sets, percent)))
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group near-duplicate documents: one row per row of ``docs``.
 
     ``docs`` has ``doc_id`` (bigint) and ``text``; other columns are ignored.
-    Rows without ``doc_id`` are left out, and rows that share one count as one
-    document. Words are runs of anything but white space, with A-Z in lower case.
+    Rows without ``doc_id`` are left out. Ids should be unique: rows that share one
+    are grouped each by its own text. Words are runs of anything but white space, with A-Z in lower case.
     Texts of fewer than ``n`` words form one n-gram of all their words; texts
     without words, or null, have an empty set and are linked with nothing.
 
@@ -193,18 +255,11 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
                       .agg(F.min(F.struct("doc_id", "signature")).alias("first"))
                       .select(F.col("first.doc_id").alias("class_id"), *same, "first.signature"), "classes")
 
-    keys = classes.select("class_id", "signature").mapInArrow(_keys, "key long, class_id long")
-    centres = keys.groupBy("key").agg(F.min("class_id").alias("centre"), F.count("*").alias("members"))
-    shared = keys.join(centres.where("members > 1"), "key")
-    families = connected_components(shared.select(F.col("centre").alias("a"), F.col("class_id").alias("b")))
-    families = families.union(families.select("root", "root").distinct()).toDF("class_id", "family")
+    families = _families(classes)
     families = written(families.join(classes.select("class_id", "n_shingles"), "class_id"), "members")
     sets = written(docs.join(families, docs.doc_id == families.class_id).select("class_id", "text")
                    .mapInArrow(_sets(n), "class_id long, shingles array<long>"), "shingles")
-    links = (_in_blocks(families).join(sets, "class_id").groupBy("unit", "left_part", "right_part")
-             .applyInArrow(_block_links(percent), "a long, b long"))
-
-    groups = connected_components(links)
+    groups = _linked_classes(families, sets, percent)
     roots = classes.join(groups, classes.class_id == groups.node, "left").select(
         *same, F.coalesce("root", "class_id").alias("component_id"))
     return (signed.join(roots, same, "left")
