@@ -70,8 +70,29 @@ def test_benchmark_leaks_finds_exact_and_edited_copies(spark):
              "two words", None, ""]
     found = decontamination.benchmark_leaks(_docs(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
     rows = {(r.doc_id, r.item_id): r.score for r in found.collect()}
-    assert set(rows) == {(0, 1), (1, 2)}
-    assert rows[0, 1] == 1.0 and 0.8 < rows[1, 2] < 1.0
+    assert set(rows) == {(0, 1), (1, 2), (3, 5)}
+    assert rows[0, 1] == rows[3, 5] == 1.0 and 0.8 < rows[1, 2] < 1.0
+
+
+def test_benchmark_leaks_equal_aligning_all_pairs(spark):
+    """Made-up items edited in several regular ways, beside an everyday phrase that all documents hold."""
+    import pyarrow as pa
+    phrase = "once upon a time there was"
+    items = [f"{phrase} {_words(k * 100, 12 + 3 * k)}" for k in range(8)] + ["single", "x y"]
+    edits = [lambda i, w: [w], lambda i, w: ["new"] if i % 3 == 2 else [w], lambda i, w: ["new"] if i % 4 == 1 else [w],
+             lambda i, w: [w, "new"] if i % 3 == 0 else [w], lambda i, w: [] if i % 4 == 3 else [w],
+             lambda i, w: ["new"] if i % 2 else [w]]
+    texts = [f"{phrase} {_words(20_000 + 50 * n, 30)} " + " ".join(x for i, w in enumerate(item.split()) for x in edit(i, w))
+             for n, (item, edit) in enumerate((item, edit) for item in items for edit in edits)]
+    words, rows = decontamination._words(pa.array(texts + items))
+    words = [words[a:b] for a, b in zip(rows[:-1], rows[1:])]
+    # Items of one or two words match exactly.
+    least = [len(item) * (1 + (len(item) < 3)) for item in words[len(texts):]]
+    expected = {(d, i) for d in range(len(texts)) for i in range(len(items))
+                if decontamination.align(words[d], words[len(texts) + i])[0] >= least[i]}
+    found = decontamination.benchmark_leaks(_docs(spark, texts), spark.createDataFrame(
+        list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(expected) > 40
 
 
 def test_alignment_scores_gaps_and_mismatches():
