@@ -16,6 +16,7 @@ from topiclake.plans.messages import relay_lines
 from topiclake.schemas import TOPIC_TABLES
 from topiclake.session import job_dir
 from topiclake.sources.topics import one_per_position, read_topic_stream
+from topiclake.streaming import archive as A
 from topiclake.streaming import jobs as J
 from topiclake.streaming.changelog import BATCH, compact_changes, read_changes
 
@@ -84,6 +85,31 @@ def running_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return J.running_word_count_table(spark, root)
 
 
+def archive_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All topics landed in one archive by topic and day, each record once, across restarts."""
+    root = job_dir(spark, "archive-topics", tables_dir)
+    J.run(A.start_archive(reduce(DataFrame.unionByName, [_stream(spark, tables_dir, t) for t in TOPIC_TABLES]), root))
+    return A.archive_table(spark, root).select("topic", "partition", "offset", "day", "timestamp", "timestampType",
+                                               "key", "value", "headers")
+
+
+# The topics that each consumer group of the applications reads.
+GROUPS = {"stream": ("text", "object", "person", "command"), "simple-consumer": ("simple",)}
+
+
+def stream_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each consumer group has read and stored its topics, and how many records that were."""
+    positions = []
+    for group, topics in GROUPS.items():
+        root = job_dir(spark, f"stream-commits-{group}", tables_dir)
+        J.run(A.start_archive(reduce(DataFrame.unionByName, [_stream(spark, tables_dir, t) for t in topics]), root))
+        J.run(A.start_commits(spark, root, group))
+        positions.append(A.commit_log(spark, root))
+    latest = F.max_by(F.struct("committed_offset", "metadata"), F.struct("committed_at", "committed_offset"))
+    return (reduce(DataFrame.unionByName, positions).groupBy("group_id", "topic", "partition").agg(latest.alias("last"))
+            .select("group_id", "topic", "partition", "last.committed_offset", F.col("last.metadata").cast("bigint").alias("records")))
+
+
 def stream_application(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count, message enrichment and bills as one named application.
 

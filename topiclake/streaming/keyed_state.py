@@ -128,14 +128,14 @@ class BillKeeper(StatefulProcessor):
         pass
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     """Keyed state of this kind needs the RocksDB state store provider."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
 def start_order_owners(orders: DataFrame, root: str, once: bool = True) -> StreamingQuery:
     """Stage 1: order records to add/remove events in ``{root}/events``."""
-    _use_rocksdb(orders.sparkSession)
+    use_rocksdb(orders.sparkSession)
     rows = with_payload_id(decode_orders(orders), "order_id").select(
         "order_id", "kind", "name", "description", "person_id",
         F.unix_micros("timestamp").alias("ts"), "partition", "offset")
@@ -170,7 +170,7 @@ def keyed_bill_inputs(persons: DataFrame, events: DataFrame) -> DataFrame:
 
 def bills_from_state(persons: DataFrame, events: DataFrame) -> DataFrame:
     """Stage 2: changed bills (or deletions) per micro-batch, from keyed state."""
-    _use_rocksdb(persons.sparkSession)
+    use_rocksdb(persons.sparkSession)
     return keyed_bill_inputs(persons, events).groupBy("person_id").transformWithStateInPandas(
         statefulProcessor=BillKeeper(), outputStructType=BILL_OUT, outputMode="Update", timeMode="None")
 
