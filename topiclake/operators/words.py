@@ -29,7 +29,11 @@ def text_records(topic: DataFrame, *extra: str) -> DataFrame:
     Copies of a position are dropped; the value is decoded as UTF-8 with
     invalid bytes replaced. ``key`` among the extras is decoded the same way.
     """
-    rows = one_per_position(topic, "value", *extra)
+    return as_text(one_per_position(topic, "value", *extra), *extra)
+
+
+def as_text(rows: DataFrame, *extra: str) -> DataFrame:
+    """Like :func:`text_records`, for rows that hold each position once."""
     cols = [c for c in ("topic", "partition", "offset") if c in rows.columns]
     cols += [utf8_text(F.col(c)).alias(c) if c == "key" else F.col(c) for c in extra]
     return rows.select(*cols, utf8_text(F.col("value")).alias("text"))

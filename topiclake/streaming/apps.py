@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from topiclake.plans.messages import relay_lines
 from topiclake.schemas import TOPIC_TABLES
 from topiclake.session import job_dir
-from topiclake.sources.topics import one_per_position, read_topic_stream
+from topiclake.sources.topics import read_topic_stream
 from topiclake.streaming import archive as A
 from topiclake.streaming import jobs as J
 from topiclake.streaming.changelog import BATCH, compact_changes, read_changes
+from topiclake.streaming.positions import unseen_records
 
 # Bounds what a first run over a long backlog takes in at once.
 MAX_FILES = 1000
@@ -63,7 +64,7 @@ def table_left_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bills_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_dir(spark, "stream-bills", tables_dir)
-    J.run(J.start_bills_keyed(_stream(spark, tables_dir, "person"), _stream(spark, tables_dir, "command"), root))
+    J.run(J.start_bills(_stream(spark, tables_dir, "person"), _stream(spark, tables_dir, "command"), root))
     return J.bills_table(spark, root)
 
 
@@ -161,7 +162,7 @@ def stream_application_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     position = F.concat_ws(":", "partition", "offset").alias("record")
     kept = F.lit(False).alias("deleted")
 
-    simple = relay_lines(one_per_position(_stream(spark, tables_dir, "simple"), "value")).select(
+    simple = relay_lines(unseen_records(_stream(spark, tables_dir, "simple"))).select(
         position, "line", kept, F.lit(0).cast("bigint").alias("published"))
     words = _published(spark, f"{topics}/word-count/words", "key string, value string, deleted boolean").select(
         F.col("key").alias("record"), F.format_string("%s (%s)", "key", "value").alias("line"), "deleted", "published")

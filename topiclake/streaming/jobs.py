@@ -19,12 +19,12 @@ from topiclake.functions.text import default_tokens
 from topiclake.operators import bills as B
 from topiclake.operators.decode import decode_messages, decode_orders, decode_persons
 from topiclake.operators.logs import OFFSET_BLOCK
-from topiclake.operators.tables import ORDER_COLS, PERSON_COLS, latest_by_key, latest_of, with_payload_id
-from topiclake.operators.words import count_words, number_occurrences, text_records, tokenize
+from topiclake.operators.tables import ORDER_COLS, PERSON_COLS, latest_by_key
+from topiclake.operators.words import as_text, count_words, number_occurrences, text_records, tokenize
 from topiclake.plans.messages import info_value, infos, relay_lines
-from topiclake.sources.topics import one_per_position
 from topiclake.streaming import keyed_state as K
 from topiclake.streaming.changelog import compact_changes, read_changes, read_state, read_version, write_batch
+from topiclake.streaming.positions import unseen_records
 
 
 def _start(df: DataFrame, root: str, name: str, sink: Callable[[DataFrame, int], None], mode: str,
@@ -45,7 +45,7 @@ def run(query: StreamingQuery) -> None:
 
 def start_relay(stream: DataFrame, root: str, once: bool = True) -> StreamingQuery:
     """Relay the simple topic as console lines; each record once, across restarts."""
-    lines = relay_lines(one_per_position(stream, "value"))
+    lines = relay_lines(unseen_records(stream))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -88,7 +88,7 @@ def word_count_table(spark: SparkSession, root: str) -> DataFrame:
 
 def start_message_info(stream: DataFrame, root: str, once: bool = True) -> StreamingQuery:
     """Infos of valid messages to the infos folder; bad records to a quarantine folder."""
-    decoded = decode_messages(one_per_position(stream, "value"))
+    decoded = decode_messages(unseen_records(stream).select("topic", "partition", "offset", "value"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -167,25 +167,6 @@ def table_left_join_table(spark: SparkSession, root: str) -> DataFrame:
     return compact_changes(ch, ["key"])
 
 
-# -- state kept by id across micro-batches -------------------------------------
-
-PERSON_STATE = ("person_id int, kind string, first_name string, last_name string, email string, "
-                "timestamp timestamp, partition int, offset bigint")
-ORDER_STATE = ("order_id int, kind string, name string, description string, person_id int, "
-               "timestamp timestamp, partition int, offset bigint")
-
-
-def _advance(spark: SparkSession, path: str, batch_id: int, schema: str, changes: DataFrame,
-             id_col: str, value_cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(previous state, new state) after applying one batch's records, written as version batch_id."""
-    prev = read_state(spark, path, batch_id, schema)
-    cols = [id_col, "kind", *value_cols, "timestamp", "partition", "offset"]
-    merged = prev.select(*cols).unionByName(with_payload_id(changes, id_col).select(*cols))
-    new = latest_of(merged, id_col, value_cols, keep_deleted=True)
-    write_batch(new, path, batch_id)
-    return prev, read_version(spark, path, batch_id, schema)
-
-
 def _live(state: DataFrame) -> DataFrame:
     return state.where(F.col("kind") == "upsert")
 
@@ -197,49 +178,6 @@ BILL_CHANGE_SCHEMA = ("person_id int, first_name string, last_name string, email
                       "key string, value string, deleted boolean")
 
 
-def start_bills(persons: DataFrame, orders: DataFrame, root: str, once: bool = True) -> StreamingQuery:
-    """Maintain bills: per micro-batch, rebuild only the bills its records touch.
-
-    State is kept as Parquet versions, rewritten whole per micro-batch, and
-    every step is a JVM-side DataFrame operation. That suits replays and
-    large, infrequent batches; :func:`start_bills_keyed` keeps per-key state
-    instead, whose cost follows the batch size, for long runs of small
-    batches.
-
-    Touched are customers with a new record and the old and new owners of
-    every order with a new record, so an owner change or delete retracts the
-    order from the old bill. Changed bills are upserted into the bill
-    changelog, keyed by person id with the JSON bill; bills of deleted
-    customers become deletions.
-    """
-    both = persons.unionByName(orders)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        p_rows = decode_persons(batch.where(F.col("topic") == "person")).persist()
-        o_rows = decode_orders(batch.where(F.col("topic") == "command")).persist()
-        p_prev, p_new = _advance(spark, f"{root}/state/persons", batch_id, PERSON_STATE, p_rows,
-                                 "person_id", PERSON_COLS)
-        o_prev, o_new = _advance(spark, f"{root}/state/orders", batch_id, ORDER_STATE, o_rows,
-                                 "order_id", ORDER_COLS)
-        touched = with_payload_id(o_rows, "order_id").select("order_id").distinct()
-        affected = (with_payload_id(p_rows, "person_id").select("person_id")
-                    .unionByName(o_prev.join(touched, "order_id").select("person_id"))
-                    .unionByName(o_new.join(touched, "order_id").select("person_id"))
-                    .where(F.col("person_id").isNotNull()).distinct())
-        rebuilt = B.build_bills(_live(p_new).join(affected, "person_id", "left_semi"),
-                                _live(o_new).join(affected, "person_id", "left_semi"))
-        with_json = rebuilt.withColumn("value", B.bill_value())
-        changes = (affected.join(with_json, "person_id", "left")
-                   .select("person_id", "first_name", "last_name", "email", "orders",
-                           F.col("person_id").cast("string").alias("key"), "value",
-                           F.col("value").isNull().alias("deleted")))
-        write_batch(changes, f"{root}/bills", batch_id)
-        p_rows.unpersist()
-        o_rows.unpersist()
-    return _start(both, root, "bills", sink, "append", once)
-
-
 def _staged(stage1: StreamingQuery, start_stage2, once: bool) -> StreamingQuery:
     """Run the re-keying stage first when processing what is available now."""
     if once:
@@ -247,7 +185,7 @@ def _staged(stage1: StreamingQuery, start_stage2, once: bool) -> StreamingQuery:
     return start_stage2()
 
 
-def start_bills_keyed(persons: DataFrame, orders: DataFrame, root: str, once: bool = True) -> StreamingQuery:
+def start_bills(persons: DataFrame, orders: DataFrame, root: str, once: bool = True) -> StreamingQuery:
     """Maintain bills in keyed state: order owners first, then bills per customer.
 
     An owner change or delete retracts the order from the old owner's bill.
@@ -353,7 +291,7 @@ def start_running_word_count(stream: DataFrame, root: str, once: bool = True) ->
     Within a batch, occurrences are numbered per word by (partition, offset,
     pos) and shifted by the word's total before the batch, kept as state.
     """
-    rec = text_records(stream)
+    rec = as_text(unseen_records(stream))
     occ = tokenize(rec, default_tokens, keep=("partition", "offset"), token="word")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
