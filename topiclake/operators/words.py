@@ -129,6 +129,35 @@ def hourly_totals(records: DataFrame, tokenizer: Tokenizer = default_tokens) ->
     return per_hour.select("hour", "word", F.sum("n").over(w).alias("count"))
 
 
+def trending(records: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` words per UTC day whose share of all words rose most against all days before.
+
+    ``score`` is the log-likelihood ratio of the two shares being different.
+    Each word has one row per day before days are compared, and each task keeps
+    only its ``n`` best words of a day for the ranking.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
+    daily = (words_of(records.select(day.alias("day"), "text"), default_tokens, by=("day",)).where("word != ''")
+             .groupBy("word", "day").agg(F.count(F.lit(1)).alias("a")))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per day.
+    totals = daily.groupBy("day").agg(F.sum("a").alias("A")).withColumn("B", F.coalesce(F.sum("A").over(earlier), F.lit(0)))
+    before = Window.partitionBy("word").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    both = daily.withColumn("b", F.coalesce(F.sum("a").over(before), F.lit(0))).join(
+        F.broadcast(totals.withColumnsRenamed({"A": "all_a", "B": "all_b"})), "day")
+
+    def exact(column):
+        return F.col(column).cast("decimal(19,0)")
+
+    share = (F.col("a") + F.col("b")) / (F.col("all_a") + F.col("all_b"))
+    score = 2 * (F.col("a") * F.log(F.col("a") / (F.col("all_a") * share))
+                 + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / (F.col("all_b") * share))).otherwise(0.0))
+    surging = both.where((F.col("all_b") > 0) & (exact("a") * exact("all_b") > exact("b") * exact("all_a")))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("score"), "word"))
+    return surging.withColumn("score", score).withColumn("rank", rank).where(F.col("rank") <= n).select(
+        "day", "rank", "word", F.col("a").alias("occurrences"), F.col("b").alias("earlier"), "score")
+
+
 def token_metrics(records: DataFrame) -> DataFrame:
     """Per partition: records, null values, tokens and empty tokens of the word counter.
 

@@ -80,6 +80,11 @@ def word_count_hourly_changelog(spark: SparkSession, tables_dir: str) -> DataFra
     return W.hourly_totals(_records(spark, tables_dir, "timestamp"))
 
 
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred words per day that surge against all days before."""
+    return W.trending(_records(spark, tables_dir, "timestamp"))
+
+
 def token_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.token_metrics(_records(spark, tables_dir))
 
