@@ -33,6 +33,9 @@ from pyspark.sql import functions as F
 
 from topiclake.llm.support import read_table, slices, spread_join, work_path, written
 
+# What one task looks up in the index, and reads from the archives.
+TASK_LOOKUPS, TASK_BYTES = 20_000, 16 << 20
+
 BLOCK_LINES = 3000
 
 _CAPTURE = "key string, page_id long, file string, offset long, length long"
@@ -264,7 +267,8 @@ def find_captures(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame
     keyed = wanted.select("url", "page_id").mapInArrow(
         _choose_file(files), "key string, page_id long, index_file string").distinct()
     order = ["index_file", "key", "page_id"]
-    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("key", "page_id", "index_file"
+    tasks = 1 + wanted.count() // TASK_LOOKUPS
+    return keyed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("key", "page_id", "index_file"
                                                                                  ).mapInArrow(_find(folder), _CAPTURE)
 
 
@@ -272,7 +276,11 @@ _PARTS = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "r
 
 
 def read_records(captures: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
-    """Read each capture's record from the archives in ``folder`` by its byte range."""
+    """Read each capture's record from the archives in ``folder`` by its byte range.
+
+    Rows of ``captures`` are small but stand for whole records, so tasks are dealt
+    by the records' bytes. ``captures`` is read twice and best comes from a stored table.
+    """
     parts = _PARTS if with_payload else _PARTS[:-1]
     types = dict(page_id="long", url="string", payload_bytes="long", payload_digest="string", record_type="string",
                  refers_to="long", payload="binary")
@@ -290,7 +298,8 @@ def read_records(captures: DataFrame, folder: str, with_payload: bool = True) ->
                     rows.append(parse_record(gzip.decompress(source.read_at(length, offset))))
                 yield pa.RecordBatch.from_arrays([pa.array([r[p] for r in rows], arrow[types[p]]) for p in parts], parts)
 
-    return (captures.select("file", "offset", "length").repartitionByRange("file", "offset")
+    tasks = 1 + (captures.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return (captures.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
             .sortWithinPartitions("file", "offset").mapInArrow(run, ", ".join(f"{p} {types[p]}" for p in parts)))
 
 
