@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import time
 
 from topiclake.llm import nearest_vectors, page_text, url_lists, web_archive
 from topiclake.llm.components import connected_components
@@ -47,6 +48,18 @@ def test_archive_round_trip_and_revisits(spark, scratch):
     assert web_archive.capture_key("https://a.example.com:8080/q?x=1#f") == "com,example,a)/q?x=1"
 
 
+def test_archives_are_read_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(web_archive, "TASK_BYTES", 4096)
+    monkeypatch.setattr(web_archive, "TASK_LOOKUPS", 20)
+    pages = spark.createDataFrame([(i, f"http://a.example.com/{i}", f"<p>{i * 7919}" * 9) for i in range(100)], PAGES)
+    captures = web_archive.write_archive(pages, f"{scratch}/warc")
+    index = web_archive.write_index(captures, f"{scratch}/index")
+    found = web_archive.find_captures(pages, index, f"{scratch}/index")
+    records = web_archive.read_records(found, f"{scratch}/warc")
+    assert found.rdd.getNumPartitions() == 6 and records.rdd.getNumPartitions() > 3
+    assert {r.page_id: r.payload.decode() for r in records.collect()} == {r.page_id: r.html for r in pages.collect()}
+
+
 def test_lists_at_fetch_time(spark):
     def day(n):
         return dt.datetime(2026, 1, n)
@@ -90,3 +103,23 @@ def test_heads_left_open_and_formulas():
     assert texts("<html><head><title>T</title> Only text") == ["Only text"]
     assert texts("<head><noscript><img></noscript><script>x</script></head><p>One") == ["One"]
     assert texts("<p>Let <math><semantics><mi>x</mi><annotation>\\x</annotation></semantics></math> be") == ["Let x be"]
+
+
+def test_elements_whose_end_is_left_out():
+    def paths(html):
+        return [(block.text(), "/".join(block.path)) for block in page_text.blocks_of(html)]
+
+    assert paths("<ul><li>a<li>b<ul><li>c<li>d</ul><li>e</ul>f") == [
+        ("a", "ul/li"), ("b", "ul/li"), ("c", "ul/li/ul/li"), ("d", "ul/li/ul/li"), ("e", "ul/li"), ("f", "")]
+    assert paths("<table><tr><td>a<td>b<table><tr><td>c<tr><th>d</table><tr><td>e</table>f") == [
+        ("a", "table/tr/td"), ("b", "table/tr/td"), ("c", "table/tr/td/table/tr/td"), ("d", "table/tr/td/table/tr/th"),
+        ("e", "table/tr/td"), ("f", "")]
+    assert paths("<dl><dt>a<dd><p>b<dt>c</dl>") == [("a", "dl/dt"), ("b", "dl/dd/p"), ("c", "dl/dt")]
+    assert paths("<ul><li><div>a<li>b</ul>") == [("a", "ul/li/div"), ("b", "ul/li")]
+
+
+def test_long_and_deep_pages_take_time_in_proportion():
+    began = time.monotonic()
+    for html in ("<ul>" + "<li>open item" * 100_000, "<div>deep" * 100_000, "<table>" + "<tr><td>x<td>y" * 50_000):
+        assert len(page_text.blocks_of(html)) == 100_000
+    assert time.monotonic() - began < 60

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from topiclake.llm.support import read_table, slices
 
 TRAINING_PAGES = 300
-TRAINING_BLOCKS = 200
+# Longer pages are learnt in pieces of this many blocks.
+PIECE_BLOCKS = 200
 
 # Elements that start a new block.
 BLOCK_TAGS = frozenset(
@@ -42,6 +43,13 @@ HIDDEN_TAGS = frozenset(
     "textarea title video".split())
 # Any other element, and any text, ends a head that is not closed.
 HEAD_TAGS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
+# Elements that end others whose end tag was left out, and which ones.
+CELLS, ROWS = ("td", "th"), ("td", "th", "tr")
+SECTIONS = (*ROWS, "tbody", "thead", "tfoot", "caption")
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": CELLS, "th": CELLS, "tr": ROWS,
+        "tbody": SECTIONS, "thead": SECTIONS, "tfoot": SECTIONS}
+# Like browsers, nest no deeper than this: further elements stand beside each other.
+DEEPEST = 512
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 ARTICLE_TAGS = frozenset(("article", "main"))
@@ -90,10 +98,24 @@ class _Blocks(HTMLParser):
             self.block = None
             if self.open and self.open[-1][0] == "p":
                 self.open.pop()
+            self._end_siblings(tag)
             if tag not in VOID_TAGS:
+                del self.open[DEEPEST - 1:]
                 names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
                 self.open.append((tag, ".".join([tag, *names.lower().split()])))
 
+    def _end_siblings(self, tag: str) -> None:
+        """Close elements that ``tag`` ends, such as the list item before this one, but none of an outer list or table."""
+        ended = ENDS.get(tag, ())
+        outermost = len(self.open)
+        for at in range(len(self.open) - 1, -1, -1) if ended else ():
+            name = self.open[at][0]
+            if name in ended:
+                outermost = at
+            elif name == "table" or tag in ("li", "dt", "dd") and name not in ("address", "div", "p"):
+                break
+        del self.open[outermost:]
+
     def handle_endtag(self, tag: str) -> None:
         if tag in HIDDEN_TAGS:
             if tag in self.hidden:
@@ -154,7 +176,7 @@ def _text_features(block: Block) -> list[str]:
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "html", 1 << 20):
-            pages = [json.dumps([(b.path, _text_features(b)) for b in blocks_of(html)[:TRAINING_BLOCKS]])
+            pages = [json.dumps([(b.path, _text_features(b)) for b in blocks_of(html)])
                      for html in part.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(pages)], ["blocks"])
 
@@ -232,16 +254,15 @@ def _fit(pages: list[list[tuple[list[str], list[str], int]]], steps: int = 150)
     return PageModel(dict(zip(numbers, weights.tolist())), moves)
 
 
-def learn_pages(pages: DataFrame) -> PageModel:
-    """Train on about ``TRAINING_PAGES`` of ``pages`` (``page_id``, ``html``) that mark up their article.
+def learn_pages(pages: DataFrame, count: int = TRAINING_PAGES) -> PageModel:
+    """Train on ``count`` of ``pages`` (``page_id``, ``html``), or all, that mark up their article.
 
-    Pages are chosen by a hash of their id; of each, the first
-    ``TRAINING_BLOCKS`` blocks take part. Without such pages the model knows
+    Pages are chosen by a hash of their id and take part whole. Without such pages the model knows
     the furniture and containers only, with made-up text properties.
     """
     marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s>]")).select(
         "page_id", F.make_valid_utf8("html").alias("html"))
-    chosen = marked.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES).distinct()
+    chosen = marked.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(count).distinct()
     rows = marked.join(F.broadcast(chosen), "page_id").select("html").mapInArrow(_described, "blocks string").collect()
     labelled = [[(path, features, int(_is_article(path))) for path, features in json.loads(r.blocks)]
                 for r in sorted(rows)]
@@ -250,8 +271,9 @@ def learn_pages(pages: DataFrame) -> PageModel:
          (["html", "body", "article", "p"], ["length 8"], 1), (["html", "body", "footer"], ["length 6"], 0)]] * 50
     choose = random.Random(5)
     texts = [features for page in labelled for _, features, _ in page]
-    rounds = -(-2 * TRAINING_PAGES // len(labelled))
-    return _fit(labelled + [_varied(page, texts, choose) for page in labelled * rounds])
+    rounds = -(-2 * count // len(labelled))
+    examples = labelled + [_varied(page, texts, choose) for page in labelled * rounds]
+    return _fit([page[at:at + PIECE_BLOCKS] for page in examples for at in range(0, len(page), PIECE_BLOCKS)])
 
 
 def article_blocks(blocks: list[Block], model: PageModel) -> list[Block]:
