@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from topiclake.operators import bills as B
 from topiclake.operators.decode import decode_orders, decode_persons
+from topiclake.operators.grouping import linked_ids
 from topiclake.operators.history import overlapping_periods, state_periods
-from topiclake.operators.tables import ID_ORDER, PERSON_COLS, latest_by_id, live_orders, live_persons, with_payload_id
+from topiclake.operators.tables import (ID_ORDER, PERSON_COLS, latest_by_id, latest_of, live_orders, live_persons,
+                                        with_payload_id)
 from topiclake.plans._io import output_dir, topic, write_lines, write_table
 from topiclake.sources.publishing import publish_table
 from topiclake.sources.topics import one_per_position
@@ -159,3 +161,26 @@ def bill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     owned = write_table(spark, owned.withColumnRenamed("state", "person_id"),
                         output_dir(spark, "bill-history", tables_dir) + "/owners")
     return overlapping_periods(owned, known, "person_id").select("person_id", "order_id", "valid_from", "valid_to")
+
+
+def merged_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bill per customer, however many ids the customer is registered under.
+
+    Customers who ever used the same email address are the same, as are those
+    linked through others; only existing ones count. Letter case and white space
+    around addresses don't matter. The smallest id stands for the customer.
+    """
+    base = output_dir(spark, "merged-bills", tables_dir)
+    records = with_payload_id(decode_persons(topic(spark, tables_dir, "person")), "person_id")
+    live = write_table(spark, latest_of(records, "person_id", []).select("person_id"), base + "/live")
+    email = F.regexp_replace(F.lower("email"), r"(?U)^\s+|\s+$", "")
+    used = (records.where(F.col("kind") == "upsert").select("person_id", F.when(email != "", email).alias("email"))
+            .join(live, "person_id", "left_semi"))
+    same = linked_ids(used, "person_id", "email", base + "/links").withColumnRenamed("id", "person_id")
+    customers = live.join(same, "person_id", "left").select(
+        "person_id", F.coalesce("root", "person_id").alias("customer_id"))
+    owned = orders(spark, tables_dir).select("person_id", "order_id").join(customers, "person_id")
+    rows = customers.select("customer_id", "person_id", F.lit(None).cast("int").alias("order_id")).unionAll(
+        owned.select("customer_id", F.lit(None).cast("int"), "order_id"))
+    return rows.groupBy("customer_id").agg(F.sort_array(F.collect_list("person_id")).alias("person_ids"),
+                                           F.sort_array(F.collect_list("order_id")).alias("order_ids"))
