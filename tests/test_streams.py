@@ -97,6 +97,17 @@ def test_bills_stream(spark, scratch, data_dir):
     assert _bills(J.bills_table(spark, root)) == _bills(bill_jobs.bills(spark, src))
 
 
+def test_bills_survive_a_repeated_micro_batch(spark, scratch, data_dir):
+    """The first stage may write a micro-batch again after a crash; the bills stay as they are."""
+    src = f"{data_dir}/sf0.001"
+    streams = [read_topic_stream(spark, f"{src}/{t}_records.parque[t]") for t in ("person", "order")]
+    J.run(J.start_bills(*streams, f"{scratch}/job"))
+    before = _bills(J.bills_table(spark, f"{scratch}/job"))
+    spark.read.parquet(f"{scratch}/job/parts").write.mode("append").parquet(f"{scratch}/job/parts")
+    J.run(J.start_bills(*streams, f"{scratch}/job"))
+    assert _bills(J.bills_table(spark, f"{scratch}/job")) == before == _bills(bill_jobs.bills(spark, src))
+
+
 def test_bills_by_key_stream(spark, scratch, data_dir):
     root, src = run_twice(spark, scratch, data_dir, {"person": "person_records", "command": "order_records"},
                           J.start_bills_by_key)

@@ -1,4 +1,4 @@
-"""Changelog tables and versioned state kept as Parquet folders per batch id."""
+"""Changelog tables kept as Parquet folders per batch id."""
 
 from __future__ import annotations
 
@@ -37,32 +37,3 @@ def compact_changes(changes: DataFrame, key: list[str], deleted: str = "deleted"
     last = changes.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_l"))
     out = last.select(*key, *[F.col(f"_l.{c}").alias(c) for c in cols])
     return out.where(~F.col(deleted)).drop(deleted)
-
-
-def read_state(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """State as left by the last batch before ``batch_id``; empty before the first batch.
-
-    Versions are folders ``batch_id=N`` written by :func:`write_batch`. The
-    previous batch id is tried first; other versions are looked up only
-    when it is missing.
-    """
-    try:
-        return spark.read.schema(schema).parquet(f"{path}/{BATCH}={batch_id - 1}")
-    except AnalysisException as error:
-        if not _nothing_written(error):
-            raise
-    try:
-        versions = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(path)
-    except AnalysisException as error:
-        if not _nothing_written(error):
-            raise
-        return spark.createDataFrame([], schema)
-    previous = versions.where(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
-    if previous is None:
-        return spark.createDataFrame([], schema)
-    return versions.where(F.col(BATCH) == previous).drop(BATCH)
-
-
-def read_version(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """The state version written by batch ``batch_id``."""
-    return spark.read.schema(schema).parquet(f"{path}/{BATCH}={batch_id}")

@@ -19,11 +19,11 @@ from topiclake.functions.text import default_tokens
 from topiclake.operators import bills as B
 from topiclake.operators.decode import decode_messages, decode_orders, decode_persons
 from topiclake.operators.logs import OFFSET_BLOCK
-from topiclake.operators.tables import ORDER_COLS, PERSON_COLS, latest_by_key
+from topiclake.operators.tables import PERSON_COLS, latest_by_key
 from topiclake.operators.words import as_text, count_words, number_occurrences, text_records, tokenize
 from topiclake.plans.messages import info_value, infos, relay_lines
 from topiclake.streaming import keyed_state as K
-from topiclake.streaming.changelog import compact_changes, read_changes, read_state, read_version, write_batch
+from topiclake.streaming.changelog import compact_changes, read_changes, write_batch
 from topiclake.streaming.positions import unseen_records
 
 
@@ -167,10 +167,6 @@ def table_left_join_table(spark: SparkSession, root: str) -> DataFrame:
     return compact_changes(ch, ["key"])
 
 
-def _live(state: DataFrame) -> DataFrame:
-    return state.where(F.col("kind") == "upsert")
-
-
 # -- bills -----------------------------------------------------------------------
 
 BILL_CHANGE_SCHEMA = ("person_id int, first_name string, last_name string, email string, "
@@ -185,82 +181,39 @@ def _staged(stage1: StreamingQuery, start_stage2, once: bool) -> StreamingQuery:
     return start_stage2()
 
 
-def start_bills(persons: DataFrame, orders: DataFrame, root: str, once: bool = True) -> StreamingQuery:
-    """Maintain bills in keyed state: order owners first, then bills per customer.
-
-    An owner change or delete retracts the order from the old owner's bill.
-    Each changed bill is upserted into the bill changelog keyed by person id
-    with the JSON bill; bills of deleted customers become deletions.
-    """
-    stage1 = K.start_order_owners(orders, root, once)
-
+def _start_bills(parts: DataFrame, root: str, name: str, once: bool) -> StreamingQuery:
     def stage2() -> StreamingQuery:
-        bills = K.bills_from_state(persons, K.order_events(persons.sparkSession, root))
-
         def sink(batch: DataFrame, batch_id: int) -> None:
             out = batch.select("person_id", "first_name", "last_name", "email", "orders",
                                F.col("person_id").cast("string").alias("key"),
                                F.when(~F.col("deleted"), B.bill_value()).alias("value"), "deleted")
             write_batch(out, f"{root}/bills", batch_id)
-        return _start(bills, root, "bills", sink, "update", once)
-    return _staged(stage1, stage2, once)
-
-
-def bills_table(spark: SparkSession, root: str) -> DataFrame:
-    ch = read_changes(spark, f"{root}/bills", BILL_CHANGE_SCHEMA)
-    return compact_changes(ch, ["person_id"]).select("person_id", "first_name", "last_name", "email", "orders")
-
-
-# -- bills by record key ------------------------------------------------------
+        return _start(K.bills_from_parts(parts.sparkSession, root), root, name, sink, "update", once)
+    return _staged(K.start_parts(parts, root, once), stage2, once)
 
-PERSON_KEY_STATE = ("key string, kind string, person_id int, first_name string, last_name string, email string, "
-                    "timestamp timestamp, partition int, offset bigint")
-ORDER_KEY_STATE = "key string, kind string, order_id int, name string, description string, person_id int, partition int, offset bigint"
 
+def start_bills(persons: DataFrame, orders: DataFrame, root: str, once: bool = True) -> StreamingQuery:
+    """Maintain one bill per customer, by payload ids.
 
-def _advance_by_key(spark: SparkSession, path: str, batch_id: int, schema: str, rows: DataFrame,
-                    value_cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    prev = read_state(spark, path, batch_id, schema)
-    cols = ["key", "kind", *value_cols, "partition", "offset"]
-    fresh = rows.where(F.col("key").isNotNull() & (F.col("kind") != "bad")).select(*cols)
-    merged = prev.select(*cols).unionByName(fresh)
-    new = latest_by_key(merged, value_cols, keep_deleted=True).select(*cols)
-    write_batch(new, path, batch_id)
-    return prev, read_version(spark, path, batch_id, schema)
+    An owner change or delete retracts the order from the old owner's bill.
+    Each changed bill is upserted into the bill changelog keyed by person id
+    with the JSON bill; bills of deleted customers become deletions.
+    """
+    return _start_bills(K.bill_parts(persons, orders), root, "bills", once)
 
 
 def start_bills_by_key(persons: DataFrame, orders: DataFrame, root: str, once: bool = True) -> StreamingQuery:
-    """The record-key bill topology, maintained per micro-batch with retraction.
+    """The record-key bill topology, with retraction of replaced pairs.
 
     A changed key can move a pair out of one person's group and into
-    another's, so the groups of the old and new person ids on both sides are
-    rebuilt; a group left without pairs is published as a tombstone.
+    another's; a group left without pairs is published as a tombstone.
     """
-    both = persons.unionByName(orders)
+    return _start_bills(K.bill_parts_by_key(persons, orders), root, "bills_by_key", once)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        p_rows = decode_persons(batch.where(F.col("topic") == "person")).persist()
-        o_rows = decode_orders(batch.where(F.col("topic") == "command")).persist()
-        p_prev, p_new = _advance_by_key(spark, f"{root}/state/persons", batch_id, PERSON_KEY_STATE, p_rows,
-                                        ["person_id", *PERSON_COLS, "timestamp"])
-        o_prev, o_new = _advance_by_key(spark, f"{root}/state/orders", batch_id, ORDER_KEY_STATE, o_rows,
-                                        ["order_id", *ORDER_COLS])
-        keys = (p_rows.select("key").unionByName(o_rows.select("key")).where(F.col("key").isNotNull()).distinct())
-        affected = (p_prev.join(keys, "key").select("person_id")
-                    .unionByName(p_new.join(keys, "key").select("person_id"))
-                    .where(F.col("person_id").isNotNull()).distinct())
-        p_live = _live(p_new).join(affected, "person_id", "left_semi")
-        rebuilt = B.bills_by_key(p_live, _live(o_new))
-        with_json = rebuilt.withColumn("value", B.bill_value())
-        changes = (affected.join(with_json, "person_id", "left")
-                   .select("person_id", "first_name", "last_name", "email", "orders",
-                           F.col("person_id").cast("string").alias("key"), "value",
-                           F.col("value").isNull().alias("deleted")))
-        write_batch(changes, f"{root}/bills", batch_id)
-        p_rows.unpersist()
-        o_rows.unpersist()
-    return _start(both, root, "bills_by_key", sink, "append", once)
+
+def bills_table(spark: SparkSession, root: str) -> DataFrame:
+    ch = read_changes(spark, f"{root}/bills", BILL_CHANGE_SCHEMA)
+    return compact_changes(ch, ["person_id"]).select("person_id", "first_name", "last_name", "email", "orders")
 
 
 # -- order counts per owner ----------------------------------------------------
@@ -270,7 +223,7 @@ def start_order_counts(orders: DataFrame, root: str, once: bool = True) -> Strea
     stage1 = K.start_order_owners(orders, root, once)
 
     def stage2() -> StreamingQuery:
-        counts = K.owner_counts(K.order_events(orders.sparkSession, root))
+        counts = K.owner_counts(orders.sparkSession, root)
 
         def sink(batch: DataFrame, batch_id: int) -> None:
             write_batch(batch, f"{root}/counts", batch_id)
@@ -288,26 +241,30 @@ def order_counts_table(spark: SparkSession, root: str) -> DataFrame:
 def start_running_word_count(stream: DataFrame, root: str, once: bool = True) -> StreamingQuery:
     """One running count per word occurrence, continuing across micro-batches and restarts.
 
-    Within a batch, occurrences are numbered per word by (partition, offset,
-    pos) and shifted by the word's total before the batch, kept as state.
+    A first query lands each record once. The second keeps every word's total in
+    the state store and passes occurrences on beside the totals; they are numbered
+    by (partition, offset, pos), up to the word's new total.
     """
-    rec = as_text(unseen_records(stream))
-    occ = tokenize(rec, default_tokens, keep=("partition", "offset"), token="word")
+    landing = (as_text(unseen_records(stream)).select("partition", "offset", "text").writeStream.queryName("text_records")
+               .format("parquet").outputMode("append").option("path", f"{root}/records")
+               .option("checkpointLocation", f"{root}/checkpoint-records"))
+    landing = landing.trigger(availableNow=True) if once else landing.trigger(processingTime="10 seconds")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.persist()
-        totals = read_state(spark, f"{root}/state/totals", batch_id, "word string, total bigint")
+        before = batch.groupBy("word").agg((F.max("total") - F.count("pos")).alias("total"))
         # within a batch, occurrences are numbered per partition and block of offsets
-        occ_b = batch.withColumn("block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)))
-        numbered = number_occurrences(occ_b, ["partition", "block"], ["partition", "offset", "pos"], start=totals)
+        occ = batch.where(F.col("pos").isNotNull()).withColumn("block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)))
+        numbered = number_occurrences(occ, ["partition", "block"], ["partition", "offset", "pos"], start=before)
         write_batch(numbered, f"{root}/counts", batch_id)
-        batch_totals = batch.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-        new_totals = (totals.join(batch_totals, "word", "full")
-                      .select("word", (F.coalesce("total", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("total")))
-        write_batch(new_totals, f"{root}/state/totals", batch_id)
         batch.unpersist()
-    return _start(occ, root, "running_word_count", sink, "append", once)
+
+    def counting() -> StreamingQuery:
+        records = stream.sparkSession.readStream.schema("partition int, offset long, text string").parquet(f"{root}/records")
+        occ = tokenize(records, default_tokens, keep=("partition", "offset"), token="word")
+        totals = count_words(records).withColumnRenamed("count", "total")
+        return _start(occ.unionByName(totals, allowMissingColumns=True), root, "running_word_count", sink, "update", once)
+    return _staged(landing.start(), counting, once)
 
 
 def running_word_count_table(spark: SparkSession, root: str) -> DataFrame:

@@ -1,182 +1,196 @@
-"""Bills kept in Spark's keyed state store, for long-running streams.
-
-Two queries connected by an event folder, the way a stream processor
-re-keys through an intermediate topic:
-
-1. Order owners, keyed by order id: keeps each order's deciding record and
-   emits ``add`` and ``remove`` events for the customers whose bills change
-   (the old owner loses the order, the new one gains it), or ``change`` where
-   the owner stays. Events go to a
-   Parquet folder through the file sink, which commits each micro-batch
-   exactly once.
-2. Bills, keyed by person id: keeps the customer's deciding record and the
-   orders the customer owns (one state entry per order), applies person
-   records and order events, and emits the bill of every customer that
-   changed, or a deletion.
-
-State lives in the RocksDB state store and only changed keys are written per
-micro-batch, so the cost of a batch follows its size, not the size of all
-bills. Records are applied per key in (timestamp, partition, offset) order;
-a record that sorts before the kept one is ignored, which also drops copies
-of a position.
+"""Tables that regroup another table's rows, kept in Spark's state store.
+
+A record that changes an order's owner changes two bills, so these jobs are two
+queries joined by a folder of events, the way a stream processor re-keys through
+an intermediate topic. The first keeps the newest record of each order (or record
+key), and the second keeps each customer's bill or count. Only what a micro-batch
+touches is read and written.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from topiclake.operators.decode import decode_orders, decode_persons
-from topiclake.operators.tables import with_payload_id
+from topiclake.operators.tables import ID_ORDER, with_payload_id
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-ORDER_ROWS = ("order_id int, kind string, name string, description string, person_id int, "
-              "ts long, partition int, offset long")
-EVENT = "person_id int, order_id int, op string, name string, description string, seq long"
-PERSON_ROWS = ("person_id int, src string, kind string, first_name string, last_name string, email string, "
-               "ts long, partition int, offset long, order_id int, op string, name string, description string, seq long")
-BILL_OUT = ("person_id int, first_name string, last_name string, email string, "
-            "orders array<struct<id:int,name:string,description:string,person_id:int>>, deleted boolean")
+PARTS = "person_id int, part string, version long, content string"
+# A part is a customer (with a place in its log), an order, or both.
+CONTENT = ("array<struct<person: struct<live: boolean, first_name: string, last_name: string, email: string, "
+           "micros: bigint, partition: int, offset: bigint>, "
+           "order: struct<id: int, name: string, description: string, person_id: int>>>")
 
 
-def _order(r) -> tuple:
-    return (int(r.ts), int(r.partition), int(r.offset))
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keyed state of this kind needs the RocksDB state store provider."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def _none(v):
-    return None if pd.isna(v) else v
+# -- bills from parts ----------------------------------------------------------
 
+class BillParts(StatefulProcessor):
+    """Per person id: the newest version of every part of the bill; emits the parts of changed bills.
 
-class OrderOwners(StatefulProcessor):
-    """Per order id: the deciding record; emits events for the owners it concerns."""
+    A bill is one row, so its parts are one state entry: one read and one write
+    per changed bill. Versions that arrive again change nothing.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState(
-            "last", "kind string, name string, description string, person_id int, "
-                    "ts long, partition int, offset long, seq long")
+        self.held = handle.getValueState("held", "parts binary")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        order_id = int(key[0])
-        cur = self.last.get()
-        events = []
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(["ts", "partition", "offset"])
-        for r in batch.itertuples(index=False):
-            if cur is not None and _order(r) <= (cur[4], cur[5], cur[6]):
-                continue
-            seq = (cur[7] if cur is not None else 0) + 1
-            old_owner = cur[3] if cur is not None and cur[0] == "upsert" else None
-            new_owner = None if r.kind != "upsert" or pd.isna(r.person_id) else int(r.person_id)
-            if old_owner is not None and old_owner != new_owner:
-                events.append((old_owner, order_id, "remove", None, None, seq))
-            if new_owner is not None:
-                op = "change" if new_owner == old_owner else "add"
-                events.append((new_owner, order_id, op, _none(r.name), _none(r.description), seq))
-            cur = (r.kind, _none(r.name), _none(r.description), new_owner, *_order(r), seq)
-        if cur is not None:
-            self.last.update(cur)
-        if events:
-            yield pd.DataFrame(events, columns=["person_id", "order_id", "op", "name", "description", "seq"])
+        held = self.held.get()
+        parts = json.loads(zlib.decompress(held[0])) if held is not None else {}
+        for chunk in rows:
+            for part, version, content in zip(chunk["part"], chunk["version"].tolist(), chunk["content"]):
+                if part not in parts or parts[part][0] <= version:
+                    parts[part] = version, content if isinstance(content, str) else None
+        parts = {part: kept for part, kept in parts.items() if kept[1] is not None}
+        if parts:
+            self.held.update((zlib.compress(json.dumps(parts).encode(), 1),))
+        elif held is not None:
+            self.held.clear()
+        if parts or held is not None:
+            yield pd.DataFrame({"person_id": [int(key[0])], "parts": ["[" + ",".join(c for _, c in parts.values()) + "]"]})
 
     def close(self) -> None:
         pass
 
 
-class BillKeeper(StatefulProcessor):
-    """Per person id: the deciding person record and owned orders; emits changed bills."""
+def _content(person: Column, order: Column) -> Column:
+    return F.to_json(F.struct(person.alias("person"), order.alias("order")))
+
+
+def _person() -> Column:
+    return F.struct((F.col("kind") == "upsert").alias("live"), "first_name", "last_name", "email",
+                    F.unix_micros("timestamp").alias("micros"), "partition", "offset")
+
+
+def _order() -> Column:
+    return F.struct(F.col("order_id").alias("id"), "name", "description", "person_id")
+
+
+def bill_parts(persons: DataFrame, orders: DataFrame) -> DataFrame:
+    """Changed customers and orders, with every bill that they are or ever were part of.
+
+    One aggregate keeps the newest record per id and all owners it had, so a
+    changed order reaches its old owner's bill without ``content``.
+    """
+    none = F.lit(None)
+    people = with_payload_id(decode_persons(persons), "person_id").select(
+        F.lit("person").alias("part"), F.col("person_id").alias("owner"), _content(_person(), none).alias("content"), *ID_ORDER)
+    owned = with_payload_id(decode_orders(orders), "order_id").select(
+        F.col("order_id").cast("string").alias("part"), F.when(F.col("kind") == "upsert", F.col("person_id")).alias("owner"),
+        _content(none, _order()).alias("content"), *ID_ORDER)
+    # Customers are parts of their own bills only, orders of one bill at a time.
+    rows = people.unionByName(owned).withColumn("id", F.when(F.col("part") == "person", F.col("owner")))
+    newest = rows.groupBy("part", "id").agg(F.max_by(F.struct("owner", "content"), F.struct(*ID_ORDER)).alias("last"),
+                                            F.collect_set("owner").alias("owners"))
+    return newest.select("part", "last", F.explode("owners").alias("person_id")).select(
+        "person_id", "part", F.when(F.col("person_id") == F.col("last.owner"), F.col("last.content")).alias("content"))
+
+
+def bill_parts_by_key(persons: DataFrame, orders: DataFrame) -> DataFrame:
+    """Changed record keys, with the bill of every customer whose own order they hold or held."""
+    def side(rows: DataFrame, name: str, value: Column) -> DataFrame:
+        return rows.where(F.col("key").isNotNull() & (F.col("kind") != "bad")).select(
+            F.col("key").alias("part"), "partition", "offset", F.when(F.col("kind") == "upsert", F.col("person_id")).alias(f"{name}_id"),
+            F.lit(name).alias("side"), value.alias(name))
+
+    rows = side(decode_persons(persons), "person", _person()).unionByName(
+        side(decode_orders(orders), "order", _order()), allowMissingColumns=True)
+
+    def last(name: str) -> Column:
+        place = F.when(F.col("side") == name, F.struct("offset", "partition"))
+        return F.max_by(F.struct(F.col(f"{name}_id").alias("owner"), F.col(name).alias("content")), place).alias(name)
+
+    newest = rows.groupBy("part").agg(last("person"), last("order"), F.array_intersect(
+        F.collect_set("person_id"), F.collect_set("order_id")).alias("owners"))
+    now = (F.col("person_id") == F.col("person.owner")) & (F.col("person_id") == F.col("order.owner"))
+    return newest.select("part", "person", "order", F.explode("owners").alias("person_id")).select(
+        "person_id", "part", F.when(now, _content(F.col("person.content"), F.col("order.content"))).alias("content"))
+
+
+def start_parts(parts: DataFrame, root: str, once: bool = True) -> StreamingQuery:
+    """Stage 1: changed parts to ``{root}/parts``; a repeated micro-batch repeats versions, which does no harm."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("version", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/parts")
+    w = (parts.writeStream.queryName("bill_parts").outputMode("update").foreachBatch(sink)
+         .option("checkpointLocation", f"{root}/checkpoint-parts"))
+    return (w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")).start()
+
+
+def bills_from_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Stage 2: bills that changed; ``deleted`` where the customer is gone, or no longer has a part."""
+    use_rocksdb(spark)
+    # A pattern may match nothing yet.
+    parts = spark.readStream.schema(PARTS).parquet(f"{root}/part[s]")
+    changed = parts.groupBy("person_id").transformWithStateInPandas(
+        statefulProcessor=BillParts(), outputStructType="person_id int, parts string", outputMode="Update", timeMode="None")
+    people = F.filter(F.transform("parts", lambda part: part["person"]), lambda person: person.isNotNull())
+    newest = F.array_max(F.transform(people, lambda p: F.struct(p["micros"], p["partition"], p["offset"], p.alias("person"))))["person"]
+    orders = F.filter(F.transform("parts", lambda part: part["order"]), lambda order: order.isNotNull())
+    # Orders of a customer that no record names make no bill.
+    return (changed.withColumn("parts", F.from_json("parts", CONTENT))
+            .select("person_id", newest.alias("person"), F.sort_array(F.array_distinct(orders)).alias("orders"))
+            .where(F.col("person").isNotNull() | (F.size("orders") == 0))
+            .withColumn("deleted", ~F.coalesce("person.live", F.lit(False)))
+            .select("person_id", "person.first_name", "person.last_name", "person.email",
+                    F.when(~F.col("deleted"), F.col("orders")).alias("orders"), "deleted"))
+
+
+# -- order counts ----------------------------------------------------------------
+
+class OrderOwners(StatefulProcessor):
+    """Per order id: the newest record's owner; emits one step down for the old owner and one up for the new."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.person = handle.getValueState(
-            "person", "kind string, first_name string, last_name string, email string, "
-                      "ts long, partition int, offset long")
-        self.orders = handle.getMapState("orders", "order_id int", "name string, description string, seq long")
+        self.last = handle.getValueState("last", "micros long, partition int, offset long, owner int")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        person_id = int(key[0])
-        batch = pd.concat(list(rows), ignore_index=True)
-        cur = self.person.get()
-        persons = batch[batch["src"] == "p"].sort_values(["ts", "partition", "offset"])
-        for r in persons.itertuples(index=False):
-            if cur is None or _order(r) > (cur[4], cur[5], cur[6]):
-                cur = (r.kind, _none(r.first_name), _none(r.last_name), _none(r.email), *_order(r))
-        if cur is not None:
-            self.person.update(cur)
-        events = batch[batch["src"] == "o"].sort_values(["seq"])
-        for r in events.itertuples(index=False):
-            k = (int(r.order_id),)
-            held = self.orders.getValue(k)
-            if held is not None and held[2] >= r.seq:
-                continue
-            if r.op != "remove":
-                self.orders.updateValue(k, (_none(r.name), _none(r.description), int(r.seq)))
-            elif held is not None:
-                self.orders.removeKey(k)
-        if cur is not None and cur[0] == "upsert":
-            owned = sorted((k[0], v[0], v[1]) for k, v in self.orders.iterator())
-            bill = [{"id": i, "name": n, "description": d, "person_id": person_id} for i, n, d in owned]
-            yield pd.DataFrame([{"person_id": person_id, "first_name": cur[1], "last_name": cur[2],
-                                 "email": cur[3], "orders": bill, "deleted": False}])
-        elif cur is not None:
-            yield pd.DataFrame([{"person_id": person_id, "first_name": None, "last_name": None,
-                                 "email": None, "orders": None, "deleted": True}])
+        held = self.last.get()
+        newest = held = tuple(held) if held is not None else (-1 << 63, 0, 0, None)
+        for chunk in rows:
+            places = zip(*(chunk[c].tolist() for c in ("micros", "partition", "offset", "owner")))
+            newest = max(newest, max(places, key=lambda r: r[:3]), key=lambda r: r[:3])
+        if newest[:3] == held[:3]:
+            return
+        owner = None if pd.isna(newest[3]) else int(newest[3])
+        self.last.update((*newest[:3], owner))
+        if owner != held[3]:
+            steps = [(who, step) for who, step in ((held[3], -1), (owner, 1)) if who is not None]
+            yield pd.DataFrame(steps, columns=["person_id", "step"])
 
     def close(self) -> None:
         pass
 
 
-def use_rocksdb(spark: SparkSession) -> None:
-    """Keyed state of this kind needs the RocksDB state store provider."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+STEP = "person_id int, step int"
 
 
 def start_order_owners(orders: DataFrame, root: str, once: bool = True) -> StreamingQuery:
-    """Stage 1: order records to add/remove events in ``{root}/events``."""
+    """Stage 1: changes of owners to ``{root}/events``, through the file sink, which commits each micro-batch once."""
     use_rocksdb(orders.sparkSession)
     rows = with_payload_id(decode_orders(orders), "order_id").select(
-        "order_id", "kind", "name", "description", "person_id",
-        F.unix_micros("timestamp").alias("ts"), "partition", "offset")
+        "order_id", F.unix_micros("timestamp").alias("micros"), "partition", "offset",
+        F.when(F.col("kind") == "upsert", F.col("person_id")).alias("owner"))
     events = rows.groupBy("order_id").transformWithStateInPandas(
-        statefulProcessor=OrderOwners(), outputStructType=EVENT, outputMode="Append", timeMode="None")
+        statefulProcessor=OrderOwners(), outputStructType=STEP, outputMode="Append", timeMode="None")
     w = (events.writeStream.queryName("order_owners").format("parquet").outputMode("append")
          .option("path", f"{root}/events").option("checkpointLocation", f"{root}/checkpoint-orders"))
-    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
-    return w.start()
-
-
-def order_events(spark: SparkSession, root: str) -> DataFrame:
-    """The add/remove events of stage 1 as a stream."""
-    return spark.readStream.schema(EVENT).parquet(f"{root}/events")
-
-
-def keyed_bill_inputs(persons: DataFrame, events: DataFrame) -> DataFrame:
-    p = with_payload_id(decode_persons(persons), "person_id").select(
-        "person_id", F.lit("p").alias("src"), "kind", "first_name", "last_name", "email",
-        F.unix_micros("timestamp").alias("ts"), "partition", "offset",
-        F.lit(None).cast("int").alias("order_id"), F.lit(None).cast("string").alias("op"),
-        F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("description"),
-        F.lit(None).cast("long").alias("seq"))
-    o = events.select(
-        "person_id", F.lit("o").alias("src"), F.lit(None).cast("string").alias("kind"),
-        F.lit(None).cast("string").alias("first_name"), F.lit(None).cast("string").alias("last_name"),
-        F.lit(None).cast("string").alias("email"), F.lit(None).cast("long").alias("ts"),
-        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
-        "order_id", "op", "name", "description", "seq")
-    return p.unionByName(o)
-
-
-def bills_from_state(persons: DataFrame, events: DataFrame) -> DataFrame:
-    """Stage 2: changed bills (or deletions) per micro-batch, from keyed state."""
-    use_rocksdb(persons.sparkSession)
-    return keyed_bill_inputs(persons, events).groupBy("person_id").transformWithStateInPandas(
-        statefulProcessor=BillKeeper(), outputStructType=BILL_OUT, outputMode="Update", timeMode="None")
-
-
-def owner_counts(events: DataFrame) -> DataFrame:
-    """Live orders per owner: each event adds or takes one, summed before the shuffle."""
-    step = F.when(F.col("op") == "add", 1).when(F.col("op") == "remove", -1).otherwise(0)
-    return (events.groupBy("person_id").agg(F.sum(step).alias("orders"))
-            .withColumn("deleted", F.col("orders") == 0))
+    return (w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")).start()
+
+
+def owner_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stage 2: live orders per owner, summed before the shuffle."""
+    events = spark.readStream.schema(STEP).parquet(f"{root}/events")
+    return events.groupBy("person_id").agg(F.sum("step").alias("orders")).withColumn("deleted", F.col("orders") == 0)
