@@ -215,6 +215,30 @@ def test_insults_in_long_quotations_weigh_less(spark):
     assert scores[0] < 0.5 < 0.9 < scores[1]
 
 
+def test_terms_spoken_about_weigh_less_than_insults(spark):
+    # made-up insult in made-up sentences; the first five speak about the word
+    lexicon = toxicity.Lexicon(["blockhead$"], [6.0], -2.0)
+    texts = ["The word blockhead is an insult that the article explains.", "Blockhead: an old term.", "The meaning of blockhead",
+             "Das Schimpfwort blockhead ist alt.", "Le mot blockhead est rare.",
+             "You blockhead", "You are a blockhead in every sense of the word", "In other words. A blockhead! Insults follow.",
+             "What a blockhead", f"The word is here {_words(0, 8)} blockhead", "swords blockhead"]
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(_docs(spark, texts), lexicon).collect()}
+    assert [scores[i] > 0.7 for i in range(len(texts))] == [False] * 5 + [True] * 6
+
+
+def test_stems_that_clean_texts_use_once_need_repetition(spark):
+    # made-up labels: toxic texts use words on "glorp" three times, one clean text in fifty once
+    def text(i):
+        uses = ["glorpa", "glorpen", "glorpish"] if i % 4 == 0 else ["glorpa"] if i % 50 == 1 else []
+        return " ".join([_words(i * 20, 6), *(f"{use} {_words(i * 20 + 6 + 3 * k, 3)}" for k, use in enumerate(uses))])
+    rows = [(i, text(i), int(i % 4 == 0)) for i in range(1000)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert lexicon.terms == ["glorp"] and lexicon.weights[0] < 1 < 4 < lexicon.repeated[0]
+    texts = ["a glorpa here", "a glorpa and a glorpen here", "glorpa glorpa"]
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(_docs(spark, texts), lexicon).collect()}
+    assert scores[0] < 0.5 < 0.9 < scores[1] == scores[2]
+
+
 def test_benchmark_leaks_finds_every_copy_with_each_fourth_word_replaced(spark):
     # made-up items and edits
     items = [(i, _words(i * 50, 16 + i % 15)) for i in range(120)]

@@ -7,8 +7,10 @@ clean documents use that form as a word or beginning of their own: the lexicon's
 trie is intersected with Levenshtein automata, and the result is one
 deterministic automaton that runs over all words of a batch at once.
 
-A matched term counts less where it is quoted. Terms then add up as independent
-evidence to the probability that the document is toxic.
+A matched term counts less where it is quoted, or where the words around it speak
+about it as a word. What a term says depends on whether a document uses it once or
+more often, as chance brings single uses of some stems into clean documents. Terms
+then add up as independent evidence to the probability that the document is toxic.
 """
 
 from __future__ import annotations
@@ -36,11 +38,20 @@ MIN_EVIDENCE = 16.0
 SAME_SHARE = 0.98
 FUZZY_WEIGHT = 0.6
 QUOTED_WEIGHT = 0.25
+NEAR_WORDS, NEAR_LETTERS = 6, 120
 END = "$"
 
 # Quotation marks that can open, each with those that close it.
 _CLOSING = {'"': '"', "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«", "‘": "’", "‚": "‘’"}
 _MARK = re.compile("[" + "".join({*_CLOSING, "’"}) + "]")
+# Words that speak about a word (English, German, French, Spanish), and words that address somebody.
+_ABOUT_WORDS = set("""word words term terms insult insults slur slurs expression phrase definition meaning means
+wort wörter begriff ausdruck beleidigung schimpfwort bedeutet bedeutung
+mot mots terme insulte injure signifie signification
+palabra palabras término insulto expresión significa significado""".split())
+_ADDRESS = set("you your u ur du dich dir dein deine ihr euch tu toi te ton ta vous votre tú eres tus usted ustedes".split())
+_SENTENCE_END = re.compile(r"[.!?\n]")
+_WORD = re.compile(r"[^\W_]+")
 _IS_WORD = np.array([chr(c).isalnum() for c in range(1 << 16)] + [True])
 
 
@@ -48,13 +59,18 @@ _IS_WORD = np.array([chr(c).isalnum() for c in range(1 << 16)] + [True])
 class Lexicon:
     """Terms with their evidence; a term ending in ``END`` is a whole word, any other a stem.
 
-    ``ordinary`` are words and beginnings of words one edit from a term that are no misspellings of it.
+    ``weights`` are for a single use in a document, ``repeated`` for several. ``ordinary``
+    are words and beginnings of words one edit from a term that are no misspellings of it.
     """
 
     terms: list[str]
     weights: list[float]
     prior: float
     ordinary: list[str] = field(default_factory=list)
+    repeated: list[float] = field(default_factory=list)
+
+    def weight(self, term: int, uses: int) -> float:
+        return self.repeated[term] if uses > 1 and self.repeated else self.weights[term]
 
 
 def _ratio(a: int, b: int, toxic: int, clean: int) -> float:
@@ -62,6 +78,12 @@ def _ratio(a: int, b: int, toxic: int, clean: int) -> float:
     return (a + 0.5) / (toxic + 1) / ((b + 0.5) / (clean + 1))
 
 
+def _document_weight(a: int, b: int, toxic: int, clean: int, expected: float) -> float:
+    """Evidence from ``a`` toxic and ``b`` clean documents; ``expected`` counts like half a clean document."""
+    half = 0.5 / clean
+    return float(np.log((a / toxic + np.exp(expected) * half) / (b / clean + half)))
+
+
 def _chosen(rows: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
     """The shortest telling prefixes, each extended for as long as nearly all its toxic uses agree."""
     telling, uses, children = {}, {}, defaultdict(list)
@@ -120,6 +142,13 @@ def learn_lexicon(labelled: DataFrame, max_rows: int = 20_000) -> Lexicon:
     near = (words.mapInArrow(_near_forms(lexicon), "form string, a long, b long")
             .groupBy("form").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).where("b > 0"))
     lexicon.ordinary = sorted(form for form, a, b in near.collect() if _ratio(a, b, uses_toxic, uses_clean) < MIN_RATIO)
+    found = rows.select("toxic", F.make_valid_utf8("text").alias("text")).mapInArrow(
+        _uses(lexicon), "term int, repeated boolean, toxic int").groupBy("term", "repeated").agg(
+        F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
+    uses = {(term, repeated): (a, b) for term, repeated, a, b in found.collect()}
+    lexicon.weights, lexicon.repeated = (
+        [_document_weight(*uses.get((term, repeated), (0, 0)), toxic, clean, weight)
+         for term, weight in enumerate(lexicon.weights)] for repeated in (False, True))
     return lexicon
 
 
@@ -275,29 +304,66 @@ def quoted_spans(text: str) -> list[tuple[int, int]]:
     return spans
 
 
+def discussed(text: str, start: int, end: int) -> bool:
+    """Whether lower-case ``text`` speaks about the word from ``start`` to ``end`` and addresses nobody with it.
+
+    Up to six words on either side decide, within the sentence.
+    """
+    before, after = text[max(start - NEAR_LETTERS, 0):start], text[end:end + NEAR_LETTERS]
+    near = {*_WORD.findall(_SENTENCE_END.split(before)[-1])[-NEAR_WORDS:],
+            *_WORD.findall(_SENTENCE_END.split(after)[0])[:NEAR_WORDS]}
+    return not near.isdisjoint(_ABOUT_WORDS) and near.isdisjoint(_ADDRESS)
+
+
+def _found(automaton: LexiconAutomaton, texts: list[str]) -> list[dict[int, tuple[int, float]]]:
+    """Per lower-case text, the terms in it with their number of uses and the weight of the plainest use."""
+    letters, starts, ends, sizes = _spelt(texts)
+    found: list[dict[int, tuple[int, float]]] = [{} for _ in texts]
+    quotations: dict[int, list[tuple[int, int]]] = {}
+    # A word can match a stem after different numbers of letters.
+    matches: dict[tuple[int, int], float] = {}
+    for word, term, weight, _ in automaton.run(automaton.classes[letters], starts, ends):
+        matches[word, term] = max(matches.get((word, term), 0.0), weight)
+    for (word, term), weight in matches.items():
+        row = int(np.searchsorted(sizes, starts[word], side="right"))
+        before = int(sizes[row - 1]) if row else 0
+        at, end = int(starts[word]) - before, int(ends[word]) - before
+        if row not in quotations:
+            quotations[row] = quoted_spans(texts[row])
+        span = bisect_right(quotations[row], (at, 0)) - 1
+        if span >= 0 and at < quotations[row][span][1] or discussed(texts[row], at, end):
+            weight *= QUOTED_WEIGHT
+        uses, most = found[row].get(term, (0, 0.0))
+        found[row][term] = uses + 1, max(most, weight)
+    return found
+
+
+def _uses(lexicon: Lexicon):
+    """Terms that labelled texts use, once or repeatedly, other than in quotations."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = LexiconAutomaton(lexicon)
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 20):
+                found = _found(automaton, [t.lower() for t in part.column("text").to_pylist()])
+                rows = [(term, uses > 1, toxic) for terms, toxic in zip(found, part.column("toxic").to_pylist())
+                        for term, (uses, weight) in terms.items() if weight > QUOTED_WEIGHT]
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
+                    (pa.int32(), pa.bool_(), pa.int32()))], ["term", "repeated", "toxic"])
+    return run
+
+
 def _score(lexicon):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = lexicon.value
         automaton = LexiconAutomaton(model)
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
-                texts = [(t or "").lower() for t in part.column("text").to_pylist()]
-                letters, starts, ends, sizes = _spelt(texts)
-                evidence: list[dict[int, float]] = [{} for _ in texts]
-                quotations: dict[int, list[tuple[int, int]]] = {}
-                for word, term, weight, _ in automaton.run(automaton.classes[letters], starts, ends):
-                    row = int(np.searchsorted(sizes, starts[word], side="right"))
-                    at = int(starts[word]) - (int(sizes[row - 1]) if row else 0)
-                    if row not in quotations:
-                        quotations[row] = quoted_spans(texts[row])
-                    span = bisect_right(quotations[row], (at, 0)) - 1
-                    if span >= 0 and at < quotations[row][span][1]:
-                        weight *= QUOTED_WEIGHT
-                    evidence[row][term] = max(evidence[row].get(term, 0.0), weight)
-                logits = np.array([model.prior + sum(model.weights[t] * w for t, w in e.items()) for e in evidence])
+                found = _found(automaton, [(t or "").lower() for t in part.column("text").to_pylist()])
+                logits = np.array([model.prior + sum(model.weight(term, uses) * weight for term, (uses, weight) in terms.items())
+                                   for terms in found])
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30)))),
-                    pa.array([[model.terms[t].rstrip(END) for t in sorted(e)] for e in evidence],
+                    pa.array([[model.terms[t].rstrip(END) for t in sorted(terms)] for terms in found],
                              pa.list_(pa.string()))], ["doc_id", "score", "terms"])
     return run
 
