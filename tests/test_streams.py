@@ -14,6 +14,7 @@ from topiclake.plans import bills as bill_jobs
 from topiclake.plans import messages, tables, words
 from topiclake.sources.topics import read_topic_stream
 from topiclake.streaming import jobs as J
+from topiclake.streaming import keyed_state as K
 
 PIECES = 4
 
@@ -120,6 +121,32 @@ def test_order_counts_stream(spark, scratch, data_dir):
     assert got == sorted(tuple(r) for r in bill_jobs.order_counts_by_person(spark, src).collect())
 
 
+def test_order_counts_of_scattered_ids(spark, scratch):
+    """Ids at both ends of the 32-bit range and beside block borders; an order moves and another is deleted."""
+    from datetime import datetime, timedelta, timezone
+    from topiclake.schemas import ENVELOPE
+    ids = [-(1 << 31), -1, 0, 4095, 4096, (1 << 31) - 1]
+    log = [(b"", b'{"id":%d,"personId":%d}' % (i, owner)) for owner in (-5, 7) for i in ids]
+    log += [(b"4096", None), (b"", b'{"id":0,"personId":-5}'), (b"", b'{"id":-1}')]
+    start = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    rows = [(key, value, "command", 0, n, start + timedelta(seconds=n), 0, None) for n, (key, value) in enumerate(log)]
+    for part in (rows[5:], rows[:5]):
+        spark.createDataFrame(part, ENVELOPE).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        J.run(J.start_order_counts(read_topic_stream(spark, f"{scratch}/in"), f"{scratch}/job"))
+    assert sorted(tuple(r) for r in J.order_counts_table(spark, f"{scratch}/job").collect()) == [(-5, 1), (7, 3)]
+
+
+def _state_entries(query):
+    return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+
+def test_neighbouring_orders_share_a_state_entry(spark, scratch, data_dir):
+    src = f"{data_dir}/sf0.001"
+    query = K.start_order_owners(read_topic_stream(spark, f"{src}/order_records.parque[t]"), scratch)
+    J.run(query)
+    assert 50 * _state_entries(query) < tables.latest_orders(spark, src).count()
+
+
 def test_running_word_count_stream_laws(spark, scratch, data_dir):
     root, src = run_twice(spark, scratch, data_dir, {"text": "text_records"}, J.start_running_word_count)
     rows = J.running_word_count_table(spark, root).collect()
