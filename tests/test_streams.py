@@ -147,6 +147,34 @@ def test_neighbouring_orders_share_a_state_entry(spark, scratch, data_dir):
     assert 50 * _state_entries(query) < tables.latest_orders(spark, src).count()
 
 
+def test_neighbouring_bills_share_a_state_entry(spark, scratch, data_dir):
+    src = f"{data_dir}/sf0.001"
+    query = J.start_bills(*[read_topic_stream(spark, f"{src}/{t}_records.parque[t]") for t in ("person", "order")], scratch)
+    J.run(query)
+    assert _state_entries(query) < bill_jobs.bills(spark, src).count()
+
+
+def test_bill_of_a_customer_with_very_many_orders(spark, scratch):
+    """Time grows with the orders, not with their pairs: these would take minutes."""
+    from topiclake.schemas import ENVELOPE
+    n = 150_000
+    orders = spark.range(n).selectExpr(
+        "cast(null as binary) key", """cast(format_string('{"id":%d,"name":"n","personId":7}', id) as binary) value""",
+        "'command' topic", "0 partition", "id offset", "timestamp_seconds(id) timestamp", "0 timestampType",
+        "cast(null as array<struct<key: string, value: binary>>) headers")
+    orders.write.parquet(f"{scratch}/command")
+    person = orders.limit(1).selectExpr(
+        "key", """cast('{"id":7,"firstName":"Jo"}' as binary) value""", "'person' topic", *ENVELOPE.names[3:])
+    person.write.parquet(f"{scratch}/person")
+    query = J.start_bills(*[read_topic_stream(spark, f"{scratch}/{t}") for t in ("person", "command")], f"{scratch}/job")
+    try:
+        assert query.awaitTermination(60)
+    finally:
+        query.stop()
+    [bill] = J.bills_table(spark, f"{scratch}/job").collect()
+    assert [o.id for o in bill.orders] == list(range(n))
+
+
 def test_running_word_count_stream_laws(spark, scratch, data_dir):
     root, src = run_twice(spark, scratch, data_dir, {"text": "text_records"}, J.start_running_word_count)
     rows = J.running_word_count_table(spark, root).collect()
