@@ -109,3 +109,23 @@ def test_odd_keys(spark, scratch):
     assert {(r.source_offset, r.key) for r in migration.rekey_topics(spark, scratch).collect()} == {(1, "7"), (2, "5")}
     aside = spark.read.parquet(output_dir(spark, "rekey-topics", scratch) + "/set-aside/person").collect()
     assert {(r.source_offset, r.reason is None) for r in aside} == {(0, False), (3, False)}
+
+
+def test_numbering_shuffles_whole_rows_once(spark):
+    """Copies count once, null blocks come first, and what rows carry moves through one shuffle, however large the tables."""
+    from topiclake.operators.numbering import number_rows
+    rows = spark.createDataFrame([("a", None, 5, "x"), ("a", 1, 2, "y"), ("a", 1, 2, "y"), ("a", 1, 3, "z"), ("b", 1, 1, "w")],
+                                 "topic string, block int, place int, carried string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        numbered = number_rows(rows, ["topic"], ["block"], ["place"], "number", copies=True)
+        assert sorted((r.topic, r.number, r.carried) for r in numbered.collect()) == [
+            ("a", 0, "x"), ("a", 1, "y"), ("a", 2, "z"), ("b", 0, "w")]
+        plan = spark._jvm.PythonSQLUtils.explainString(numbered._jdf.queryExecution(), "formatted")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len([step for step in plan.split("\n\n") if ") Exchange" in step and "Input" in step and "carried#" in step]) == 1

@@ -39,9 +39,9 @@ def migrate_topics(spark: SparkSession, tables_dir: str, block: int = OFFSET_BLO
     those of an earlier run.
     """
     base = output_dir(spark, "migrate-topics", tables_dir)
-    old = (one_per_position(topics(spark, tables_dir), *ENVELOPE.names).withColumnRenamed("offset", "source_offset")
+    old = (topics(spark, tables_dir).withColumnRenamed("offset", "source_offset")
            .withColumn("block", F.floor(F.col("source_offset") / block)))
-    new = write_table(spark, number_rows(old, ["topic", "partition"], ["block"], ["source_offset"], "offset").select(
+    new = write_table(spark, number_rows(old, ["topic", "partition"], ["block"], ["source_offset"], "offset", copies=True).select(
         *ENVELOPE.names, "source_offset"), base + "/topics")
     write_table(spark, moved_positions(new, group_positions(commits(spark, tables_dir))), base + "/group_commits")
     return new.select("topic", "partition", "offset", "source_offset", "timestamp", "key", "value", "headers")
