@@ -202,6 +202,25 @@ def test_word_count_stream_reports_observed_metrics(spark, scratch, data_dir):
     assert sum(m["tokens"] for m in metrics) == words.tokenize_default(spark, src).count()
 
 
+def _plan(query, capsys):
+    capsys.readouterr()
+    query.explain()
+    return capsys.readouterr().out.splitlines()
+
+
+def test_word_count_stream_splits_each_text_once(spark, scratch, data_dir, capsys):
+    query = J.start_word_count(read_topic_stream(spark, f"{data_dir}/sf0.001/text_records.parque[t]"), scratch)
+    J.run(query)
+    assert len([step for step in _plan(query, capsys) if "split(" in step]) == 1
+
+
+def test_message_info_stream_reads_only_positions_and_values(spark, scratch, data_dir, capsys):
+    query = J.start_message_info(read_topic_stream(spark, f"{data_dir}/sf0.001/message_records.parque[t]"), scratch)
+    J.run(query)
+    scans = [step for step in _plan(query, capsys) if "FileScan" in step]
+    assert scans and not any("headers#" in step or "key#" in step for step in scans)
+
+
 def test_bills_stream_record_by_record(spark, scratch):
     """Each record of a small log is its own file; the final bills match the log's meaning."""
     from test_tables import OWN_ID_LOG
