@@ -221,6 +221,16 @@ def test_message_info_stream_reads_only_positions_and_values(spark, scratch, dat
     assert scans and not any("headers#" in step or "key#" in step for step in scans)
 
 
+def test_state_of_ended_queries_is_released_early(spark, scratch, data_dir):
+    interval = "spark.sql.streaming.stateStore.maintenanceInterval"
+    spark.conf.unset(interval)
+    for expected in ("5s", "20s"):
+        J.run(J.start_word_count(read_topic_stream(spark, f"{data_dir}/sf0.001/text_records.parque[t]"), scratch))
+        assert spark.conf.get(interval) == expected
+        spark.conf.set(interval, "20s")  # a session's own choice stays
+    spark.conf.unset(interval)
+
+
 def test_bills_stream_record_by_record(spark, scratch):
     """Each record of a small log is its own file; the final bills match the log's meaning."""
     from test_tables import OWN_ID_LOG
